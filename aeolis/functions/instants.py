@@ -16,8 +16,7 @@ from aeolis.functions.columns import as_column
 # Accepted reading-time layouts: 'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DDTHH:MM:SS';
 # 'YYYY-MM-DD HH:MM'; 'A/B/YYYY HH:MM' with A as the month when it is at most 12,
 # else as the day.
-ISO_WITH_SECONDS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-ISO_MINUTES = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
+ISO_ANY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}| [0-9]{2}:[0-9]{2})$"
 SLASH_MINUTES = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
 
 # Optional report bounds: a date alone (its midnight) or a date with a time.
@@ -37,19 +36,21 @@ def _assemble(y, mo, d, h, mi, s) -> Column:
 
 
 def parse_instant(text) -> Column:
-    """Parse a reading-time text to ``timestamp_ntz``; unreadable text fails the job."""
+    """Parse a reading-time text to ``timestamp_ntz``; unreadable text fails the job.
+
+    The ISO layouts, which nearly every row uses, are recognised by one regular
+    expression and converted by a plain cast to ``timestamp_ntz`` (zone-free);
+    only slash dates take the field-by-field path.
+    """
     c = as_column(text)
-    iso_s = _assemble(*(_part(c, ISO_WITH_SECONDS, i) for i in range(1, 7)))
-    iso_m = _assemble(*(_part(c, ISO_MINUTES, i) for i in range(1, 6)), F.lit(0))
+    iso = c.try_cast("timestamp_ntz")
     a = _part(c, SLASH_MINUTES, 1)
     b = _part(c, SLASH_MINUTES, 2)
     month = F.when(a <= 12, a).otherwise(b)
     day = F.when(a <= 12, b).otherwise(a)
     slash = _assemble(_part(c, SLASH_MINUTES, 3), month, day,
                       _part(c, SLASH_MINUTES, 4), _part(c, SLASH_MINUTES, 5), F.lit(0))
-    parsed = (F.when(c.rlike(ISO_WITH_SECONDS), iso_s)
-              .when(c.rlike(ISO_MINUTES), iso_m)
-              .when(c.rlike(SLASH_MINUTES), slash))
+    parsed = F.when(c.rlike(ISO_ANY), iso).when(c.rlike(SLASH_MINUTES), slash)
     return (F.when(c.isNull(), F.lit(None).cast("timestamp_ntz"))
             .when(parsed.isNull(), F.raise_error(F.concat(F.lit("unreadable reading time: "), c)))
             .otherwise(parsed))

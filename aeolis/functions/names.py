@@ -24,7 +24,7 @@ import functools
 import sys
 import unicodedata
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeolis.functions.columns import as_column
@@ -68,18 +68,33 @@ def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     return "".join(single_from), "".join(single_to), tuple(expansions)
 
 
-def _char_class(chars) -> str:
-    return "[" + "".join(f"\\x{{{ord(c):X}}}" for c in chars) + "]"
-
-
 def fold_name(name) -> Column:
-    """Column expression giving the matching key of ``name``; null stays null."""
+    """Column expression giving the matching key of ``name``; null stays null.
+
+    Per row this is one ``translate`` and one regular expression; the chain of
+    multi-character replacements runs only for texts holding such a character
+    (detected by a ``translate`` that deletes them). For a large table with few
+    distinct names, ``with_name_key`` folds each distinct name once instead.
+    """
     c = as_column(name)
     single_from, single_to, expansions = _fold_tables()
     expanded = c
     for ch, key in expansions:
         expanded = F.replace(expanded, F.lit(ch), F.lit(key))
-    needs_expansion = c.rlike(_char_class(ch for ch, _ in expansions))
+    expansion_chars = "".join(ch for ch, _ in expansions)
+    needs_expansion = F.length(F.translate(c, expansion_chars, "")) < F.length(c)
     text = F.when(needs_expansion, expanded).otherwise(c)
     text = F.translate(text, single_from, single_to)
     return F.regexp_replace(text, "[^A-Z0-9]", "")
+
+
+def with_name_key(df: DataFrame, name_col: str, key_col: str) -> DataFrame:
+    """Add ``key_col``, the matching key of ``name_col``, folding each distinct name once.
+
+    The distinct names are a small aggregate (partially aggregated before the
+    shuffle); adaptive execution measures it and broadcasts it back to the
+    rows, so the big side is neither shuffled nor folded row by row.
+    """
+    names = (df.select(F.col(name_col).alias("_fold_name")).distinct()
+             .withColumn(key_col, fold_name("_fold_name")))
+    return df.join(names, df[name_col].eqNullSafe(names["_fold_name"]), "left").drop("_fold_name")

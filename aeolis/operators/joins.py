@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeolis.functions import fold_name, month_label, percent
+from aeolis.functions import month_label, percent
+from aeolis.functions.names import with_name_key
 from aeolis.sources.feeds import INSTANT
 
 COMPLEX_COLUMNS = ("val_geracaolimitada", "val_geracaoreferencia", "cod_razaorestricao", "nom_estado")
@@ -29,9 +30,9 @@ def _keyed_sides(detail: DataFrame, complexes: DataFrame, added):
     clash = [c for c in added if c in detail.columns]
     if clash:
         raise ColumnClashError(f"left side already has column(s): {', '.join(clash)}")
-    left = detail.withColumn("_key", fold_name(DETAIL_NAME))
-    right = complexes.select(fold_name(COMPLEX_NAME).alias("_rkey"), F.col(INSTANT).alias("_rinstant"),
-                             *added)
+    left = with_name_key(detail, DETAIL_NAME, "_key")
+    right = with_name_key(complexes, COMPLEX_NAME, "_rkey").select(
+        "_rkey", F.col(INSTANT).alias("_rinstant"), *added)
     cond = left["_key"].eqNullSafe(right["_rkey"]) & (left[INSTANT] == right["_rinstant"])
     return left, right, cond
 
@@ -58,9 +59,9 @@ def join_audit(detail: DataFrame, complexes: DataFrame) -> DataFrame:
     audit needs no materialised join output: rows after is the sum over plant
     rows of ``max(1, matches)``, unmatched the plant rows with no match.
     """
-    left = detail.select(fold_name(DETAIL_NAME).alias("_key"), F.col(INSTANT))
-    matches = (complexes.select(fold_name(COMPLEX_NAME).alias("_rkey"), F.col(INSTANT).alias("_rinstant"))
-               .groupBy("_rkey", "_rinstant").agg(F.count(F.lit(1)).alias("_n")))
+    left = with_name_key(detail, DETAIL_NAME, "_key").select("_key", INSTANT)
+    matches = (with_name_key(complexes, COMPLEX_NAME, "_rkey")
+               .groupBy("_rkey", F.col(INSTANT).alias("_rinstant")).agg(F.count(F.lit(1)).alias("_n")))
     cond = left["_key"].eqNullSafe(matches["_rkey"]) & (left[INSTANT] == matches["_rinstant"])
     per_row = left.join(matches, cond, "left")
     agg = per_row.agg(

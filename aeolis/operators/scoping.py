@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeolis.functions import extract_code, fold_name
+from aeolis.functions.names import with_name_key
 from aeolis.operators.sizing import bounded_broadcast
 
 CODE = "ceg"
@@ -65,7 +66,8 @@ def scope_detail(detail: DataFrame, registry: DataFrame) -> DataFrame:
 
 def scoped_name_keys(scoped_detail: DataFrame) -> DataFrame:
     """Distinct folded complex names of the scoped plant readings."""
-    return scoped_detail.select(fold_name(DETAIL_NAME).alias("_key")).distinct()
+    names = scoped_detail.select(DETAIL_NAME).distinct()
+    return names.select(fold_name(DETAIL_NAME).alias("_key")).distinct()
 
 
 def scope_complexes(complexes: DataFrame, scoped_detail: DataFrame) -> DataFrame:
@@ -74,9 +76,9 @@ def scope_complexes(complexes: DataFrame, scoped_detail: DataFrame) -> DataFrame
     A null key matches a null key. The key set is a distinct aggregate, so
     adaptive execution measures it and broadcasts it when small.
     """
-    keys = scoped_name_keys(scoped_detail)
-    keyed = complexes.withColumn("_key", fold_name(COMPLEX_NAME))
-    return keyed.join(keys, keyed["_key"].eqNullSafe(keys["_key"]), "left_semi").drop("_key")
+    keys = scoped_name_keys(scoped_detail).withColumnRenamed("_key", "_skey")
+    keyed = with_name_key(complexes, COMPLEX_NAME, "_key")
+    return keyed.join(keys, keyed["_key"].eqNullSafe(keys["_skey"]), "left_semi").drop("_key")
 
 
 def registry_without_readings(registry: DataFrame, detail_clean: DataFrame) -> DataFrame:
