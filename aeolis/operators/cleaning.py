@@ -20,9 +20,28 @@ from aeolis.functions import percent
 from aeolis.sources.feeds import SOURCE_FILE, WIND_FLAG
 
 
+# Columns that almost identify a reading; shuffling on them spreads rows evenly
+# (one reading per plant or complex per instant), whatever the complex sizes.
+SPREAD_COLUMNS = (("ceg", "din_instante"), ("nom_usina", "din_instante"))
+
+
+def spread_columns(df: DataFrame) -> list[str]:
+    for cols in SPREAD_COLUMNS:
+        if all(c in df.columns for c in cols):
+            return list(cols)
+    return []
+
+
 def drop_exact_repeats(df: DataFrame) -> DataFrame:
-    """One row per set of rows equal in every column; nulls compare equal."""
-    return df.dropDuplicates()
+    """One row per set of rows equal in every column; nulls compare equal.
+
+    Rows are shuffled once on columns that nearly identify a reading, and
+    repeats are removed after the shuffle. Exact repeats are rare, so a map-side
+    combine would save almost nothing; hashing on the reading's identity keeps
+    every task the same size even when one complex holds a third of the rows.
+    """
+    spread = spread_columns(df)
+    return (df.repartition(*spread) if spread else df).dropDuplicates()
 
 
 def keep_valid_flag(df: DataFrame, flag: str = WIND_FLAG) -> DataFrame:
@@ -54,7 +73,8 @@ def cleaning_report(df: DataFrame, feed: str, flag: str = WIND_FLAG) -> DataFram
     ``rows_in = duplicates + invalid + rows_out``. One shuffle: the distinct rows
     are counted with their multiplicity and summed.
     """
-    counted = df.groupBy(*df.columns).count()
+    spread = spread_columns(df)
+    counted = (df.repartition(*spread) if spread else df).groupBy(*df.columns).count()
     valid = (F.col(flag) == 0) if flag in df.columns else F.lit(True)
     agg = counted.agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("rows_in"),
