@@ -37,3 +37,11 @@ def test_replay_matches_single_reports(spark, small_dir):
                             wh["facto_restricao_conjunto"], wh["dim_tempo"], r.start_date, r.end_date,
                             dim_spe=wh["dim_spe"], project=r.project_id or None).collect()}
             assert rest.get(r.request_id, set()) == expected, r
+
+
+def test_single_plan_matches_stored_pipeline(spark, small_dir):
+    stored = [r for r in q.monthly_generation_all_projects(spark, small_dir).collect() if r.projeto == "VSR"]
+    direct = q.monthly_generation_from_tables(spark, small_dir, project="vsr").collect()
+    assert {(r.ano, r.mes, round(r.geracao_total_mw, 6)) for r in stored} == {
+        (r.ano, r.mes, round(r.geracao_total_mw, 6)) for r in direct}
+    assert len(direct) == len(stored) > 0
