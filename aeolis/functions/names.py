@@ -38,7 +38,7 @@ def character_key(ch: str) -> str:
 
 
 def fold_text(text: str | None) -> str | None:
-    """Pure-Python reference fold of a whole text, for checks and small inputs."""
+    """The same fold in plain Python, for checks and small inputs."""
     if text is None:
         return None
     decomposed = unicodedata.normalize("NFKD", text.upper())
