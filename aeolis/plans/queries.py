@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from aeolis.functions import extract_code, file_month_label, fold_name, parse_instant
 from aeolis.operators import cleaning, joins, quality, replay, reports, scoping
 from aeolis.plans import pipeline
-from aeolis.plans.workspace import Workspace, scratch_folder
+from aeolis.plans.workspace import Workspace
 from aeolis.sources import feeds, months, tables
 from aeolis.sources.feeds import INSTANT, SOURCE_FILE
+from aeolis.sources.storage import scratch_folder
 
 DETAIL_COLUMNS = [n for n, _ in feeds.DETAIL_FIELDS]
 COMPLEX_COLUMNS = [n for n, _ in feeds.COMPLEX_FIELDS]

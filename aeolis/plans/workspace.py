@@ -9,7 +9,6 @@ fresh sub-folder per workspace.
 from __future__ import annotations
 
 import threading
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,24 +16,12 @@ from aeolis.operators import cleaning
 from aeolis.plans import pipeline
 from aeolis.plans.pipeline import Layout
 from aeolis.sources import feeds
+from aeolis.sources.storage import scratch_folder, storage_root
 
 _LOCK = threading.Lock()
 _WORKSPACES: dict[tuple[str, str], "Workspace"] = {}
 
 
-def storage_root(spark: SparkSession) -> str:
-    """The shared folder for stored tables: ``spark.checkpoint.dir`` of the session."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return root
-
-
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared storage root."""
-    return f"{storage_root(spark).rstrip('/')}/aeolis/{name}-{uuid.uuid4().hex}"
-
-
 class Workspace:
     """Stored pipeline layers for the feed tables in ``base_dir``."""
 
