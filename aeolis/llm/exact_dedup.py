@@ -67,11 +67,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "sha256")
 
     maybe = probed.where("maybe")
-    groups = maybe.groupBy("sha256").agg(F.count(F.lit(1)).alias("group_size"),
-                                         F.max(F.struct("id", "row")).alias("keeper"))
-    grouped = maybe.join(groups, "sha256").select(
-        "id", F.col("keeper.id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("keeper.row")).alias("kept"), "sha256")
+    # Stored, so that the join below reads two plain tables and can split a group with very many copies.
+    groups = stored(maybe.groupBy("sha256").agg(F.count(F.lit(1)).alias("group_size"),
+                                                F.max(F.struct("id", "row")).alias("keeper")).where("group_size > 1"),
+                    "equal-texts")
+    grouped = maybe.join(groups, "sha256", "left").select(
+        "id", F.when(F.col("keeper").isNull(), F.col("id")).otherwise(F.col("keeper.id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+        F.coalesce(F.col("row") == F.col("keeper.row"), F.lit(True)).alias("kept"), "sha256")
     return alone.unionByName(grouped).select(
         F.col("id").alias(id_col), "keep_id", "group_size", "kept",
         F.lower(F.hex("sha256")).alias("text_sha256"))
