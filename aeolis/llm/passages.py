@@ -1,8 +1,8 @@
 """Repeated passages: runs of sentences that an earlier place has already.
 
 From each sentence of a document, a span takes the shortest run of at least
-``sentences`` sentences with ``min_words`` words or more. Spans are hashed and
-matched over all documents. The first place of a repeated span, by id and position, stays;
+``sentences`` sentences with ``min_words`` words or more; a sentence of twice as many
+words makes a span alone. Spans are hashed and matched over all documents. The first place of a repeated span, by id and position, stays;
 every sentence that another place covers goes.
 """
 
@@ -16,6 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeolis.sources.storage import stored
+
 #: A sentence with the white space after it: up to a full stop, question or exclamation mark, or a line break.
 SENTENCE = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)\s*|\n\s*|\Z)", re.S)
 
@@ -29,11 +31,14 @@ def spans(parts: list[str], sentences: int, min_words: int) -> Iterable[tuple[by
     """Hash, first sentence and number of sentences of each span."""
     words = [p.encode("utf-8", "surrogatepass").lower().split() for p in parts]
     joined, end, held = [b" ".join(w) for w in words], 0, 0
+    enough = lambda n, held: held >= min_words and (n >= sentences or held >= 2 * min_words)
     for start in range(len(parts)):
-        while end < len(parts) and (end - start < sentences or held < min_words):
+        if len(words[start]) >= 2 * min_words:
+            end, held = start + 1, len(words[start])
+        while end < len(parts) and not enough(end - start, held):
             held += len(words[end])
             end += 1
-        if end - start < sentences or held < min_words:
+        if not enough(end - start, held):
             return
         yield xxhash.xxh3_128_digest(b"\n".join(joined[start:end])), start, end - start
         held -= len(words[start])
@@ -60,8 +65,10 @@ def without_repeated_passages(docs: DataFrame, sentences: int = 2, min_words: in
     all_spans = (docs.where(F.col(id_col).isNotNull())
                  .select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
                  .mapInPandas(found, f"span binary, doc {id_type}, at int, n int"))
-    repeated = (all_spans.groupBy("span").agg(F.count(F.lit(1)).alias("places"), F.min(F.struct("doc", "at")).alias("first"))
-                .where("places > 1").select("span", "first"))
+    # Stored, so that the join below reads plain tables and can split a span found in very many places.
+    repeated = stored(all_spans.groupBy("span")
+                      .agg(F.count(F.lit(1)).alias("places"), F.min(F.struct("doc", "at")).alias("first"))
+                      .where("places > 1").select("span", "first"), "repeated-passages")
     cut = (all_spans.join(repeated, "span").where(F.struct("doc", "at") != F.col("first"))
            .groupBy(F.col("doc").alias("_doc")).agg(F.collect_set(F.struct("at", "n")).alias("_cut")))
 
