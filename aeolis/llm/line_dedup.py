@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeolis.llm.cuckoo import SLOTS, CuckooFilter
+from aeolis.llm.text import slices
 from aeolis.sources.storage import stored
 
 SPACE = b" \t\n\x0b\x0c\r"
@@ -88,7 +89,7 @@ class LineIndex:
         id_type, least = docs.schema[self.id_col].dataType.simpleString(), self.min_chars
 
         def keys(batches: Iterator[pd.DataFrame]) -> Iterable[pd.DataFrame]:
-            for batch in batches:
+            for batch in slices(batches):
                 found = [(k, doc) for doc, text in zip(batch["doc"], batch["text"])
                          for k in {line_key(x, least) for x in _lines(text)} if k]
                 yield pd.DataFrame(found, columns=["key", "doc"]).astype({"doc": batch["doc"].dtype})

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeolis.llm.text import slices
 from aeolis.sources.storage import stored
 
 #: A sentence with the white space after it: up to a full stop, question or exclamation mark, or a line break.
@@ -57,7 +58,7 @@ def without_repeated_passages(docs: DataFrame, sentences: int = 2, min_words: in
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterable[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = [(h, doc, at, n) for doc, text in zip(batch["doc"], batch["text"])
                     for h, at, n in spans(sentences_of(text), sentences, min_words)]
             yield pd.DataFrame(rows, columns=["span", "doc", "at", "n"]).astype({"doc": batch["doc"].dtype})

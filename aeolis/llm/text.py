@@ -3,13 +3,25 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: One word: a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Documents that a Python worker takes apart at a time.
+SLICE = 500
+
+
+def slices(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches in small pieces, so that what is made of them takes little memory."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE):
+            yield batch.iloc[at:at + SLICE]
+
 
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character kept.
