@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aeolis.llm.text import SLICE
+
 UNKNOWN = "und"
 #: Letters that get symbols of their own; rarer ones share one.
 LETTERS = 62
@@ -168,8 +170,9 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        language, score = shared.value.predict(texts)
-        return pd.DataFrame({"lang_pred": language, "score": score})
+        found = [shared.value.predict(texts.iloc[at:at + SLICE]) for at in range(0, len(texts), SLICE)]
+        return pd.DataFrame({"lang_pred": [x for f in found for x in f[0]], "score": [x for f in found for x in f[1]]},
+                            index=texts.index)
 
     rest: list[Column] = [F.col(c) for c in docs.columns if c not in ("lang_pred", "score")]
     found = docs.select(*rest, predict(F.col(text_col).cast("string")).alias("_found"))

@@ -22,15 +22,16 @@ from tokenizers import Tokenizer
 from aeolis.llm.repair import compress, expand, expand_range, expansion_lengths
 
 #: Characters that are split into words, and words that are kept encoded, at a time.
-CHARS, CACHED_WORDS = 1 << 20, 500_000
+CHARS, CACHED_WORDS = 1 << 20, 300_000
+_MARKS = b".,;:!?"
 _MARK = "\x01"
 
 
 class Encoder:
     """Encodes texts to little-endian 32-bit ids.
 
-    With ``apart``, for tokenizers that drop white space and never join text across it,
-    each distinct word is encoded once and remembered.
+    With ``apart``, for tokenizers that drop white space, ignore case and never join a letter
+    with white space or punctuation, each distinct word is encoded once and remembered.
     """
 
     def __init__(self, definition: str, apart: bool):
@@ -42,29 +43,38 @@ class Encoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, words: list[bytes]) -> None:
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known.clear()
-        plain = [w for w in words if b"\x01" not in w] if self.mark is not None else []
+    def _learn(self, words: Iterable[bytes]) -> None:
+        """Remember ``words``; those that end in punctuation by way of what stands before it."""
+        parted = {}
+        for word in words:
+            core = word.rstrip(_MARKS)
+            if len(core) < len(word) and core[-1:].isalpha():
+                parted[word] = core
+        new = set(words).difference(parted).union(parted.values(), {w[len(c):] for w, c in parted.items()})
+        new.difference_update(self.known)
+        plain = [w for w in new if b"\x01" not in w] if self.mark is not None else []
         for at in range(0, len(plain), 1000):
             some = plain[at:at + 1000]
             ids = self._ids(f" {_MARK} ".join(w.decode("utf-8", "surrogatepass") for w in some))
-            ends = np.append(np.flatnonzero(ids == self.mark), len(ids)).tolist()
-            start = 0
+            ends = (np.append(np.flatnonzero(ids == self.mark), len(ids)) * 4).tolist()
+            raw, start = ids.tobytes(), 0
             for word, end in zip(some, ends):
-                self.known[word] = ids[start:end].tobytes()
-                start = end + 1
-        for word in set(words).difference(plain):
+                self.known[word] = raw[start:end]
+                start = end + 4
+        for word in new.difference(plain):
             self.known[word] = self._ids(word.decode("utf-8", "surrogatepass")).tobytes()
+        for word, core in parted.items():
+            self.known[word] = self.known[core] + self.known[word[len(core):]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.apart:
             return [self._ids(t).tobytes() for t in texts]
-        split = [t.encode("utf-8", "surrogatepass").split() for t in texts]
-        all_words = set().union(*split)
-        new = [w for w in all_words if w not in self.known]
+        split = [t.encode("utf-8", "surrogatepass").lower().split() for t in texts]
+        words = set().union(*split)
+        new = words.difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
-            new = list(all_words)
+            self.known.clear()
+            new = words
         if new:
             self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
@@ -89,7 +99,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     ``tokenizer`` is the path of a ``tokenizers`` file on the machine that starts the
     job. Each document ends with ``end_id``; a null text counts as empty. Null ids come
     first, rows that repeat an id stand together, and an empty table gives an empty folder's tables.
-    ``words_apart`` promises that the tokenizer drops white space and joins nothing across it.
+    ``words_apart`` promises that the tokenizer drops white space, ignores case and never joins
+    a letter with white space or punctuation, which saves most of the work.
     """
     definition = docs.sparkSession.sparkContext.broadcast(open(tokenizer, encoding="utf-8").read())
     id_type = docs.schema[id_col].dataType.simpleString()
