@@ -83,7 +83,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, i
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
             .join(F.broadcast(sample), "id").select("id", "label", described("text").alias("x")).toPandas()
             .sort_values(["id", "label"]))
-    return TextClassifier.fit(np.array(rows["x"].tolist()).reshape(len(rows), -1), rows["label"].to_numpy())
+    return TextClassifier.fit(np.array(rows["x"].tolist()).reshape(len(rows), len(features(""))), rows["label"].to_numpy())
 
 
 def _strength(groups: DataFrame, n: str, rate: str, parent: str) -> float:
@@ -110,7 +110,7 @@ def site_quality(docs: DataFrame, model: TextClassifier, id_col: str = "doc_id",
 
     @F.pandas_udf("double")
     def odds(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.odds(np.array([features(t) for t in texts]).reshape(len(texts), -1)))
+        return pd.Series(shared.value.odds(np.array([features(t) for t in texts]).reshape(len(texts), len(features("")))))
 
     chance = lambda x: 1 / (1 + F.exp(-x))
     scored = stored(docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.col(path_col).alias("path"),

@@ -24,7 +24,6 @@ from aeolis.llm.repair import compress, expand, expand_range, expansion_lengths
 #: Characters that are split into words, and words that are kept encoded, at a time.
 CHARS, CACHED_WORDS = 1 << 20, 300_000
 _MARKS = b".,;:!?"
-_MARK = "\x01"
 
 
 class Encoder:
@@ -37,8 +36,10 @@ class Encoder:
     def __init__(self, definition: str, apart: bool):
         self.tokenizer, self.apart = Tokenizer.from_str(definition), apart
         self.known: dict[bytes, bytes] = {}
-        mark = self._ids(_MARK)
-        self.mark = int(mark[0]) if len(mark) == 1 else None
+        self.older: dict[bytes, bytes] = {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.is_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.is_end[[i for t, i in self.tokenizer.get_vocab().items() if suffix and t.endswith(suffix)]] = True
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -51,18 +52,22 @@ class Encoder:
             if len(core) < len(word) and core[-1:].isalpha():
                 parted[word] = core
         new = set(words).difference(parted).union(parted.values(), {w[len(c):] for w, c in parted.items()})
-        new.difference_update(self.known)
-        plain = [w for w in new if b"\x01" not in w] if self.mark is not None else []
-        for at in range(0, len(plain), 1000):
-            some = plain[at:at + 1000]
-            ids = self._ids(f" {_MARK} ".join(w.decode("utf-8", "surrogatepass") for w in some))
-            ends = (np.append(np.flatnonzero(ids == self.mark), len(ids)) * 4).tolist()
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(some, ends):
-                self.known[word] = raw[start:end]
-                start = end + 4
-        for word in new.difference(plain):
-            self.known[word] = self._ids(word.decode("utf-8", "surrogatepass")).tobytes()
+        new = [(w, w.decode("utf-8", "surrogatepass")) for w in new.difference(self.known)]
+        letters = [x for x in new if x[1].isalpha()]
+        for at in range(0, len(letters), 200):
+            some = letters[at:at + 200]
+            ids = self._ids(" ".join(text for _, text in some))
+            ends = ((np.flatnonzero(self.is_end[ids]) + 1) * 4).tolist()
+            if len(ends) == len(some):
+                raw, start = ids.tobytes(), 0
+                for (word, _), end in zip(some, ends):
+                    self.known[word] = raw[start:end]
+                    start = end
+        rest = [x for x in new if x[0] not in self.known]
+        for at in range(0, len(rest), 1000):
+            some = rest[at:at + 1000]
+            found = self.tokenizer.encode_batch_fast([text for _, text in some], add_special_tokens=False)
+            self.known.update((word, np.array(e.ids, "<u4").tobytes()) for (word, _), e in zip(some, found))
         for word, core in parted.items():
             self.known[word] = self.known[core] + self.known[word[len(core):]]
 
@@ -72,9 +77,11 @@ class Encoder:
         split = [t.encode("utf-8", "surrogatepass").lower().split() for t in texts]
         words = set().union(*split)
         new = words.difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = words
+        if len(self.known) + len(new) > CACHED_WORDS // 2:  # words in use come back from the older half
+            self.older, self.known, new = self.known, {}, words
+        again = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        new -= again
         if new:
             self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
