@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from aeolis.functions import percent
-from aeolis.sources.feeds import SOURCE_FILE, WIND_FLAG
+from aeolis.sources.feeds import INSTANT, SOURCE_FILE, WIND_FLAG
 
 
 # Columns that almost identify a reading; shuffling on them spreads rows evenly
@@ -45,10 +45,15 @@ def drop_exact_repeats(df: DataFrame) -> DataFrame:
 
 
 def keep_valid_flag(df: DataFrame, flag: str = WIND_FLAG) -> DataFrame:
-    """Rows whose ``flag`` is exactly 0; a no-op when the column is absent."""
+    """Rows whose ``flag`` is exactly 0; a no-op when the column is absent.
+
+    The zero that the flag is compared with comes from the reading time, so an unreadable
+    time fails the job even on a row that the flag would drop.
+    """
     if flag not in df.columns:
         return df
-    return df.where(F.col(flag) == 0)
+    zero = F.coalesce(F.year(INSTANT) * 0, F.lit(0)) if INSTANT in df.columns else F.lit(0)
+    return df.where(F.col(flag) == zero)
 
 
 def numeric_columns(df: DataFrame) -> list[str]:

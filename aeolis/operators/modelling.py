@@ -52,11 +52,13 @@ def plant_dimension_conflicts(analytic: DataFrame) -> DataFrame:
 
 
 def check_plant_dimension(analytic: DataFrame) -> None:
-    """Fail, naming the codes, when a plant has two complex names or two projects."""
-    bad = plant_dimension_conflicts(analytic).orderBy(CODE).limit(10).collect()
-    if bad:
+    """Fail, naming the first code, when a plant has two complex names or two projects."""
+    conflicts = plant_dimension_conflicts(analytic).select(CODE)
+    n, first = conflicts.agg(F.count(F.lit(1)), F.min(CODE)).first()
+    if n:
         raise RepeatedKeyError(
-            "plant code under two complex names or projects: " + ", ".join(str(r[CODE]) for r in bad))
+            f"{n} plant codes under two complex names or projects, the first {first}; "
+            "plant_dimension_conflicts lists them all")
 
 
 def dim_plant(analytic: DataFrame, dim_conjunto: DataFrame, check: bool = True) -> DataFrame:

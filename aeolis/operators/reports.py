@@ -52,7 +52,7 @@ def project_list(dim_spe: DataFrame, dim_conjunto: DataFrame) -> DataFrame:
     def first_present(c):
         return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("id_spe"))).alias(c)
 
-    return joined.groupBy("projeto").agg(first_present("nom_estado"), first_present("id_subsistema"))
+    return joined.groupBy("projeto").agg(first_present("nom_estado"), first_present("id_subsistema")).orderBy("projeto")
 
 
 def generation(fato_geracao: DataFrame, dim_spe: DataFrame, dim_tempo: DataFrame, project: str,
@@ -68,14 +68,15 @@ def generation(fato_geracao: DataFrame, dim_spe: DataFrame, dim_tempo: DataFrame
     fact = fato_geracao.join(plants, fato_geracao["fk_spe"] == plants["id_spe"], "left_semi")
     keys = GRAINS[grain]
     rows = _time_filtered(fact, dim_tempo, start, end, keys)
-    return rows.groupBy(*keys).agg(F.sum("val_geracaoverificada").alias("geracao_total_mw"))
+    return rows.groupBy(*keys).agg(F.sum("val_geracaoverificada").alias("geracao_total_mw")).orderBy(*keys)
 
 
 def _restriction_totals(rows: DataFrame, keys) -> DataFrame:
     return (rows.where(F.col("cod_razaorestricao").isNotNull())
             .groupBy(*keys).agg(
                 (F.count(F.lit(1)) * F.lit(SLOT_HOURS)).alias("horas_restricao"),
-                F.coalesce(F.sum(energy_mwh("val_geracaolimitada")), F.lit(0.0)).alias("energia_mwh_perdida")))
+                F.coalesce(F.sum(energy_mwh("val_geracaolimitada")), F.lit(0.0)).alias("energia_mwh_perdida"))
+            .orderBy(*keys))
 
 
 def restriction_summary(facto_restricao: DataFrame, dim_tempo: DataFrame, start=None, end=None,

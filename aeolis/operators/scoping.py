@@ -47,8 +47,8 @@ def checked_registry(registry: DataFrame, key: str = CODE, value: str = PROJECT)
         examples = [r[key] for r in repeated_registry_codes(registry, key)
                     .orderBy(key).limit(10).collect()]
         raise RepeatedKeyError(
-            f"registry code listed more than once ({stats['repeated']} codes): "
-            + ", ".join(str(e) for e in examples))
+            f"registry code listed more than once ({stats['repeated']} codes; repeated_registry_codes lists them all), "
+            "the first: " + ", ".join(str(e) for e in examples))
     lookup = registry.select(F.col(key).alias("_code"), F.col(value).alias(PROJECT))
     return bounded_broadcast(lookup, stats["codes"], REGISTRY_BROADCAST_ROWS)
 

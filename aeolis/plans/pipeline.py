@@ -78,15 +78,19 @@ def scope_stage(spark: SparkSession, registry: DataFrame, layout: Layout) -> Non
     tables.write_table(scoping.scope_complexes(complexes, scoped), layout.complexes_scoped)
 
 
+def _joined(spark: SparkSession, layout: Layout) -> DataFrame:
+    return joins.attach_complex_readings(spark.read.parquet(layout.detail_scoped),
+                                         spark.read.parquet(layout.complexes_scoped))
+
+
 def analytic_stage(spark: SparkSession, layout: Layout) -> None:
     """Store the joined analytic dataset, partitioned by project and month."""
-    joined = joins.attach_complex_readings(spark.read.parquet(layout.detail_scoped),
-                                           spark.read.parquet(layout.complexes_scoped))
-    tables.write_partitioned(joined, layout.analytic, PARTITION_COLUMNS)
+    tables.write_partitioned(_joined(spark, layout), layout.analytic, PARTITION_COLUMNS)
 
 
 def read_analytic(spark: SparkSession, layout: Layout) -> DataFrame:
-    return tables.read_partitioned(spark, layout.analytic, PARTITION_COLUMNS)
+    """The stored analytic dataset; without any partition it has no rows, but all its columns."""
+    return tables.read_partitioned(spark, layout.analytic, PARTITION_COLUMNS, _joined(spark, layout).schema)
 
 
 def warehouse_stage(spark: SparkSession, layout: Layout) -> None:

@@ -1,4 +1,4 @@
-"""A stored pipeline over one set of feed tables, built once per process and reused.
+"""A stored pipeline over one set of feed tables, built once for each state of them and reused.
 
 Reports read the stored warehouse, as a reporting service would; the pipeline
 layers they need are built on first use, under the folder the cluster names in
@@ -11,6 +11,7 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aeolis.operators import cleaning
 from aeolis.plans import pipeline
@@ -19,7 +20,16 @@ from aeolis.sources import feeds
 from aeolis.sources.storage import scratch_folder, storage_root
 
 _LOCK = threading.Lock()
-_WORKSPACES: dict[tuple[str, str], "Workspace"] = {}
+_WORKSPACES: dict[tuple, "Workspace"] = {}
+_INPUTS = ("plant_readings", "complex_readings", "plant_registry")
+
+
+def input_state(spark: SparkSession, base_dir: str) -> tuple:
+    """Figures that change when a file of the feed tables is added, replaced or removed."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([f"{base_dir}/{name}.parquet" for name in _INPUTS]))
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(mark)).first())
 
 
 class Workspace:
@@ -34,7 +44,7 @@ class Workspace:
 
     @classmethod
     def for_tables(cls, spark: SparkSession, base_dir: str) -> "Workspace":
-        key = (base_dir, storage_root(spark))
+        key = (base_dir, storage_root(spark), input_state(spark, base_dir))
         with _LOCK:
             ws = _WORKSPACES.get(key)
             if ws is None:

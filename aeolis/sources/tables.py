@@ -28,14 +28,16 @@ def write_partitioned(df: DataFrame, path: str, partition_cols=("projeto", "ano_
        .option("partitionOverwriteMode", "static").partitionBy(*cols).parquet(path))
 
 
-def read_partitioned(spark: SparkSession, path: str, partition_cols=("projeto", "ano_mes")) -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str, partition_cols=("projeto", "ano_mes"),
+                     schema: StructType | None = None) -> DataFrame:
     """Read a partitioned dataset back with its partition columns kept as text.
 
-    The data files' schema is read from the dataset, and partition columns are
+    Without ``schema`` the data files' schema is read from the dataset, which needs at
+    least one partition. Partition columns are
     declared as strings so that a value such as ``2025-10`` is never turned into
     a date or a number.
     """
-    data_schema = spark.read.parquet(path).schema
+    data_schema = schema or spark.read.parquet(path).schema
     fields = [f for f in data_schema.fields if f.name not in partition_cols]
     fields += [StructField(c, StringType(), True) for c in partition_cols]
     return spark.read.schema(StructType(fields)).parquet(path)
@@ -50,4 +52,4 @@ def read_registry_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFra
     """Read the plant registry CSV with every column as text, leading zeros kept."""
     schema = StructType([StructField(n, StringType(), True) for n, _ in REGISTRY_FIELDS])
     return (spark.read.schema(schema).option("header", "true").option("enforceSchema", "false")
-            .option("sep", sep).option("encoding", "UTF-8").option("mode", "FAILFAST").csv(path))
+            .option("sep", sep).option("escape", '"').option("encoding", "UTF-8").option("mode", "FAILFAST").csv(path))

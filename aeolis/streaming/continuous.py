@@ -24,12 +24,13 @@ from aeolis.functions.measures import SLOT_HOURS
 from aeolis.operators.cleaning import fill_numeric_zero, keep_valid_flag
 from aeolis.operators.scoping import checked_registry
 from aeolis.sources.feeds import COMPLEX_FIELDS, DETAIL_FIELDS, INSTANT, as_readings
+from aeolis.streaming.ingest import ANY_AGE
 
 
 def reading_stream(spark: SparkSession, source_dir: str, schema: StructType,
-                   max_files_per_trigger: int | None = 1) -> DataFrame:
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files under ``source_dir`` as a stream, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)

@@ -22,12 +22,16 @@ BINARY_FILE_SCHEMA = StructType([
     StructField("path", StringType(), False), StructField("modificationTime", TimestampType(), False),
     StructField("length", LongType(), False), StructField("content", BinaryType(), True)])
 
+# A late file can be much older than the newest one taken; Spark would pass over it after a week.
+ANY_AGE = "36500d"
+
 
 def landed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
                        glob: str = CSV_GLOB) -> DataFrame:
-    """A stream of (path, arquivo) for files as they land; file contents are not read."""
+    """A stream of (path, arquivo) for files as they land, however old; file contents are not read."""
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("pathGlobFilter", glob).option("recursiveFileLookup", "true"))
+              .option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+              .option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing_dir).select("path", landed_name("path").alias("arquivo"))
