@@ -10,7 +10,6 @@ each block. With the lengths, any range of ids is decoded without expanding the
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -87,12 +86,6 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str, apart: bool) -> Encoder:
-    """One encoder for each Python worker, so that later tasks find the words of earlier ones."""
-    return Encoder(definition, apart)
-
-
 def _groups(docs: pd.DataFrame) -> Iterator[pd.DataFrame]:
     size = docs["text"].str.len().cumsum() // CHARS
     for _, group in docs.groupby(size, sort=True):
@@ -114,7 +107,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     end = np.array([end_id], "<u4").tobytes()
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterable[pd.DataFrame]:
-        encoder, part, block = _encoder(definition.value, words_apart), TaskContext.get().partitionId(), 0
+        encoder, part, block = Encoder(definition.value, words_apart), TaskContext.get().partitionId(), 0
         ids, docs_in, held = [], [], 0
 
         def packed() -> pd.DataFrame:
