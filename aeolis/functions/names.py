@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeolis.functions.columns import as_column
+from aeolis.sources.storage import stored
 
 _KEPT = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
 
@@ -91,10 +92,10 @@ def fold_name(name) -> Column:
 def with_name_key(df: DataFrame, name_col: str, key_col: str) -> DataFrame:
     """Add ``key_col``, the matching key of ``name_col``, folding each distinct name once.
 
-    The distinct names are a small aggregate (partially aggregated before the
-    shuffle); adaptive execution measures it and broadcasts it back to the
-    rows, so the big side is neither shuffled nor folded row by row.
+    The distinct names and their keys are stored first, so the planner knows the
+    size of that table and broadcasts it when small: the rows are then neither
+    shuffled by name, which few names would make uneven, nor folded one by one.
     """
-    names = (df.select(F.col(name_col).alias("_fold_name")).distinct()
-             .withColumn(key_col, fold_name("_fold_name")))
+    names = stored(df.select(F.col(name_col).alias("_fold_name")).distinct()
+                   .withColumn(key_col, fold_name("_fold_name")), "name-keys")
     return df.join(names, df[name_col].eqNullSafe(names["_fold_name"]), "left").drop("_fold_name")

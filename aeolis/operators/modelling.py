@@ -2,9 +2,8 @@
 
 Three dimensions (time, complex, plant; plant points to complex) and two facts
 (generation per plant reading, curtailment per complex reading). Surrogate ids
-number dimension rows 1..n in natural-key order with a global ``row_number``,
-which runs in one task: that is only ever applied to dimensions, whose size is
-bounded by the number of instants, complexes or plants, never to facts.
+number dimension rows 1..n in natural-key order: rows are sorted over all
+partitions, numbered within each, and moved up by the rows of the partitions before.
 Facts find their keys through joins to the (small) dimensions.
 """
 
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from aeolis.functions import date_parts, time_key
 from aeolis.operators.scoping import RepeatedKeyError
 from aeolis.sources.feeds import INSTANT
+from aeolis.sources.storage import stored
 
 COMPLEX_NAME = "nom_conjuntousina"
 CODE = "ceg"
@@ -25,9 +25,19 @@ TABLES = ("dim_tempo", "dim_conjunto", "dim_spe", "fato_geracao_spe", "facto_res
 
 
 def surrogate_key(dim: DataFrame, name: str, order) -> DataFrame:
-    """Number the rows of a dimension 1..n without gaps, by ``order`` (nulls last)."""
-    w = Window.orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    return dim.withColumn(name, F.row_number().over(w).cast("long"))
+    """Number the rows of a dimension 1..n without gaps, by ``order`` (nulls last).
+
+    Only one count for each partition is gathered in a task. The sorted rows are stored, so
+    that a lost executor cannot change which partition a row was counted in.
+    """
+    keys = [F.col(c).asc_nulls_last() for c in order]
+    row = F.monotonically_increasing_id()
+    placed = stored(dim.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                    .withColumn("_row", row).withColumn("_part", F.shiftright("_row", 33)), "numbered")
+    parts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first"))
+    earlier = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = parts.select("_part", (F.coalesce(earlier, F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    return placed.join(offsets, "_part").select(*dim.columns, (F.col("_row") + F.col("_offset")).alias(name))
 
 
 def dim_time(analytic: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeolis.functions import extract_code, fold_name
-from aeolis.functions.names import with_name_key
 from aeolis.operators.sizing import bounded_broadcast
+from aeolis.sources.storage import stored
 
 CODE = "ceg"
 PROJECT = "projeto"
@@ -73,17 +73,18 @@ def scoped_name_keys(scoped_detail: DataFrame) -> DataFrame:
 def scope_complexes(complexes: DataFrame, scoped_detail: DataFrame) -> DataFrame:
     """Complex rows whose folded name matches a complex of the scoped plant readings.
 
-    A null key matches a null key. The key set is a distinct aggregate, so
-    adaptive execution measures it and broadcasts it when small.
+    A null key matches a null key. Distinct names are matched first and the matching
+    ones stored, so the planner knows their size and can spare the feed a shuffle by name.
     """
-    keys = scoped_name_keys(scoped_detail).withColumnRenamed("_key", "_skey")
-    keyed = with_name_key(complexes, COMPLEX_NAME, "_key")
-    return keyed.join(keys, keyed["_key"].eqNullSafe(keys["_skey"]), "left_semi").drop("_key")
+    keys = scoped_name_keys(scoped_detail)
+    names = complexes.select(F.col(COMPLEX_NAME).alias("_name")).distinct().withColumn("_ckey", fold_name("_name"))
+    matching = stored(names.join(keys, names["_ckey"].eqNullSafe(keys["_key"]), "left_semi").select("_name"), "scoped-names")
+    return complexes.join(matching, complexes[COMPLEX_NAME].eqNullSafe(matching["_name"]), "left_semi")
 
 
 def registry_without_readings(registry: DataFrame, detail_clean: DataFrame) -> DataFrame:
     """Registry rows whose code is the embedded code of no cleaned reading."""
-    codes = detail_clean.select(extract_code(CODE).alias("_code")).where(F.col("_code").isNotNull())
+    codes = detail_clean.select(extract_code(CODE).alias("_code")).where(F.col("_code").isNotNull()).distinct()
     return registry.join(codes, registry[CODE] == codes["_code"], "left_anti")
 
 

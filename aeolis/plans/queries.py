@@ -385,17 +385,17 @@ def replay_restriction_requests(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def monthly_generation_from_tables(spark: SparkSession, base_dir: str, project: str = "vsr") -> DataFrame:
-    """One project's monthly generation as a single lazy plan from the feed tables.
+    """One project's monthly generation straight from the feed tables.
 
     The same answer as ``generation_monthly`` without bounds, computed without
-    any stored layer: useful as a one-shot job and as a cross-check of the
+    any stored pipeline layer: useful as a one-shot job and as a cross-check of the
     stored pipeline.
     """
     detail = cleaning.clean_feed(feeds.load_detail(spark, base_dir))
     complexes = cleaning.clean_feed(feeds.load_complexes(spark, base_dir))
-    scoped = scoping.scope_detail(detail, feeds.load_registry(spark, base_dir))
-    analytic = joins.attach_complex_readings(scoped, scoping.scope_complexes(complexes, scoped))
-    mine = analytic.where(F.col("projeto") == F.upper(F.lit(project)))
+    scoped = (scoping.scope_detail(detail, feeds.load_registry(spark, base_dir))
+              .where(F.col("projeto") == F.upper(F.lit(project))))
+    mine = joins.attach_complex_readings(scoped, scoping.scope_complexes(complexes, scoped))
     return (mine.groupBy(F.year(INSTANT).alias("ano"), F.month(INSTANT).alias("mes"))
             .agg(F.sum("val_geracaoverificada").alias("geracao_total_mw")))
 
