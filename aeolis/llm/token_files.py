@@ -9,6 +9,7 @@ each block. With the lengths, any range of ids is decoded without expanding the
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,6 +34,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str, apart: bool):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer, self.apart = Tokenizer.from_str(definition), apart
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
