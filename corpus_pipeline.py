@@ -14,14 +14,11 @@ from aeolis.llm import decontamination, jobs, language_id, mixing, simhash
 from aeolis.llm.text import word_count
 from aeolis.sources.storage import stored
 
-#: Documents stay if their language's probability is at least this.
-MIN_LANGUAGE_SCORE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no learned language fits best."""
+    """Drop documents without letters; a short text that fits several languages equally well stays."""
     found = language_id.predict_language(docs, jobs.learn_languages(spark, base_dir))
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -120,6 +120,14 @@ def test_pipeline_stages_keep_the_columns_and_drop_copies(spark):
     assert docs.count() > 0
 
 
+def test_language_stage_keeps_short_texts_that_fit_several_languages(spark, monkeypatch):
+    model = language_id.LanguageModel.fit({"a": ["one that it"], "b": ["two that it"], "c": ["six that it"]}, 100)
+    monkeypatch.setattr(jobs, "learn_languages", lambda spark, base_dir: model)
+    docs = spark.createDataFrame([(1, "That it."), (2, "12."), (3, "one")], "doc_id long, text string")
+    assert language_id.predict_language(docs, model).where("doc_id = 1").first().score < 0.5
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, DATA).collect()} == {1, 3}
+
+
 @pytest.mark.parametrize("stage", [s for _, s in corpus_pipeline.STAGES], ids=[n for n, _ in corpus_pipeline.STAGES])
 def test_pipeline_stages_take_odd_and_empty_tables(spark, ragged_docs, no_docs, stage):
     stage(spark, ragged_docs, DATA).collect()
