@@ -8,6 +8,7 @@ which turns the difference in phrases into a probability.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -63,7 +64,7 @@ class LanguageModel:
     """Automata of all languages in one table; see the module."""
 
     languages: list[str]
-    symbols: np.ndarray   # of each code point below 65536: 0 for what is no letter
+    symbols: np.ndarray   # of each code point: 0 for what is neither letter nor mark
     steps: np.ndarray     # next state times width, negative if a phrase ends before the symbol
     starts: np.ndarray    # first state of each language times width
     width: int
@@ -76,8 +77,7 @@ class LanguageModel:
                                    return_counts=True)
         is_letter = np.array([unicodedata.category(chr(p))[0] == "L" for p in points], bool)
         common = points[is_letter][np.argsort(-counts[is_letter], kind="stable")][:LETTERS]
-        symbols = np.array([unicodedata.category(chr(p))[0] in "LM" for p in range(1 << 16)]).astype(np.uint8)
-        common = common[common < 1 << 16]
+        symbols = np.array([unicodedata.category(chr(p))[0] in "LM" for p in range(sys.maxunicode + 1)]).astype(np.uint8)
         symbols[common] = np.arange(2, 2 + len(common))
         width = 2 + len(common)
         tables, starts, longest, offset = [], [], 2, 0
@@ -94,14 +94,13 @@ class LanguageModel:
         steps = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
         return cls(sorted(texts), symbols, steps, np.array(starts, np.int32), width, float(np.log(longest)))
 
-    def phrases(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Phrases that each text needs in each language, and each text's number of letters."""
+    def phrases(self, texts: Iterable[str | None]) -> np.ndarray:
+        """Phrases that each text needs in each language."""
         coded = [_symbols(t or "", self.symbols) for t in texts]
-        letters = np.array([np.count_nonzero(c) for c in coded], np.int64)
         blocks = np.array([-(-len(c) // BLOCK) for c in coded], np.int64)
         total = np.zeros((len(self.languages), len(coded)), np.int64)
         if not blocks.sum() or not self.languages:
-            return total.T, letters
+            return total.T
         sizes = np.concatenate([[min(BLOCK, len(c) - i * BLOCK) for i in range(n)] for c, n in zip(coded, blocks)]).astype(int)
         order = np.argsort(-sizes, kind="stable")
         grid = np.zeros((len(sizes), BLOCK), np.uint8)
@@ -118,24 +117,25 @@ class LanguageModel:
             back = np.empty_like(ended)
             back[order] = ended
             total[i] = np.bincount(np.repeat(np.arange(len(coded)), blocks), back, len(coded))
-        return total.T, letters
+        return total.T
 
     def predict(self, texts: Iterable[str | None]) -> tuple[list[str], list[float]]:
         """The language of each text and its probability; ``und`` and 0 without letters or languages."""
-        needed, letters = self.phrases(texts)
+        texts = list(texts)
         if not self.languages:
-            return [UNKNOWN] * len(letters), [0.0] * len(letters)
+            return [UNKNOWN] * len(texts), [0.0] * len(texts)
+        needed = self.phrases(texts)
+        lettered = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)  # Unicode category L
         cost = (needed - needed.min(axis=1, keepdims=True)) * self.phrase_cost
         score = 1 / np.exp(-np.minimum(cost, 700)).sum(axis=1)
         best = needed.argmin(axis=1)
-        return ([self.languages[b] if n else UNKNOWN for b, n in zip(best, letters)],
-                np.where(letters > 0, score, 0.0).tolist())
+        return ([self.languages[b] if known else UNKNOWN for b, known in zip(best, lettered)],
+                np.where(lettered, score, 0.0).tolist())
 
 
 def _symbols(text: str, symbols: np.ndarray) -> np.ndarray:
     """The text as symbols: letters, and one 0 for all that stands between them."""
-    points = _points(text)
-    coded = np.where(points < 1 << 16, symbols[np.minimum(points, (1 << 16) - 1)], np.uint8(1))
+    coded = symbols[_points(text)]
     gap = coded == 0
     return coded[~(gap & np.concatenate(([True], gap[:-1])))] if len(coded) else coded
 

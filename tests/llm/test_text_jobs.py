@@ -59,6 +59,13 @@ def test_texts_without_letters_have_no_language(odd_docs, no_docs):
     assert {r.lang_pred for r in language_id.predict_language(odd_docs, nothing).collect()} == {language_id.UNKNOWN}
 
 
+def test_only_letters_give_a_language():
+    model = language_id.LanguageModel.fit({"a": ["some plain words"], "b": ["other words"]}, 100)
+    without = ["\U0001F600\U0001F680", "\u2764\uFE0F", "\u0301 12", "", None]
+    assert model.predict(without) == (["und"] * 5, [0.0] * 5)
+    assert "und" not in model.predict(["\U00020000", "\U0001F600 plain", "\u00AA"])[0]
+
+
 def test_suffix_automaton_takes_exactly_the_substrings():
     text = [0, 1, 0, 0, 2, 1, 0, 1, 0, 0, 1]
     moves = language_id.suffix_automaton(text, 3)
