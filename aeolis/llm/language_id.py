@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from aeolis.llm.text import SLICE
 
 UNKNOWN = "und"
-#: Letters that get symbols of their own; rarer ones share one.
+#: Letters that get symbols of their own; rarer ones are spelled by the hexadecimal digits of their code points.
 LETTERS = 62
+#: Symbols from 1 on that stand for digits, and what marks a letter spelled by them.
+DIGITS, SPELLED = 16, 255
+_SHIFTS = np.arange(16, -1, -4, dtype=np.uint32)
 #: Symbols parsed in one go. A long text is parsed in blocks, each from the start of a phrase.
 BLOCK = 512
 
@@ -64,7 +67,7 @@ class LanguageModel:
     """Automata of all languages in one table; see the module."""
 
     languages: list[str]
-    symbols: np.ndarray   # of each code point: 0 for what is neither letter nor mark
+    symbols: np.ndarray   # of each code point: 0 for what is neither letter nor mark, or SPELLED
     steps: np.ndarray     # next state times width, negative if a phrase ends before the symbol
     starts: np.ndarray    # first state of each language times width
     width: int
@@ -72,14 +75,14 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, texts: dict[str, list[str]], letters: int) -> "LanguageModel":
-        """From up to ``letters`` letters and gaps of each language's texts, an equal share of each text."""
+        """From up to ``letters`` symbols of each language's texts, an equal share of each text."""
         points, counts = np.unique(np.concatenate([_points(" ".join(t)) for t in texts.values()] or [np.zeros(0, np.uint32)]),
                                    return_counts=True)
         is_letter = np.array([unicodedata.category(chr(p))[0] == "L" for p in points], bool)
         common = points[is_letter][np.argsort(-counts[is_letter], kind="stable")][:LETTERS]
-        symbols = np.array([unicodedata.category(chr(p))[0] in "LM" for p in range(sys.maxunicode + 1)]).astype(np.uint8)
-        symbols[common] = np.arange(2, 2 + len(common))
-        width = 2 + len(common)
+        symbols = np.array([SPELLED * (unicodedata.category(chr(p))[0] in "LM") for p in range(sys.maxunicode + 1)], np.uint8)
+        width = 1 + DIGITS + len(common)
+        symbols[common] = np.arange(1 + DIGITS, width)
         tables, starts, longest, offset = [], [], 2, 0
         for language in sorted(texts):
             share = max(1, letters // max(1, len(texts[language])))
@@ -134,10 +137,21 @@ class LanguageModel:
 
 
 def _symbols(text: str, symbols: np.ndarray) -> np.ndarray:
-    """The text as symbols: letters, and one 0 for all that stands between them."""
-    coded = symbols[_points(text)]
+    """The text as symbols: one or five for each letter, and one 0 for all that stands between letters."""
+    points = _points(text)
+    coded = symbols[points]
+    if not len(coded):
+        return coded
     gap = coded == 0
-    return coded[~(gap & np.concatenate(([True], gap[:-1])))] if len(coded) else coded
+    kept = ~(gap & np.concatenate(([True], gap[:-1])))
+    coded = coded[kept]
+    spelled = coded == SPELLED
+    if spelled.any():
+        digits = (points[kept][spelled][:, None] >> _SHIFTS) % DIGITS + 1
+        each = np.where(spelled, len(_SHIFTS), 1)
+        coded = np.repeat(coded, each)
+        coded[np.repeat(spelled, each)] = digits.ravel()
+    return coded
 
 
 def fit_languages(docs: DataFrame, docs_per_language: int = 64, letters: int = 1 << 15, id_col: str = "doc_id",

@@ -66,6 +66,13 @@ def test_only_letters_give_a_language():
     assert "und" not in model.predict(["\U00020000", "\U0001F600 plain", "\u00AA"])[0]
 
 
+def test_languages_in_rare_letters_are_told_apart():
+    common = "".join(map(chr, [*range(0x61, 0x7B), *range(0x3B1, 0x3C9), *range(0x430, 0x450)]))
+    texts = {"latin": [common * 9], "ja": ["山の上に雪が降る。川の水は冷たい。"], "zh": ["山上正在下雪。河里的水很冷。"]}  # made up
+    model = language_id.LanguageModel.fit(texts, 1000)
+    assert model.predict(["雪が川に降る。", "河里正在下雪。", "山の水は冷たい", "山上的水很冷"])[0] == ["ja", "zh", "ja", "zh"]
+
+
 def test_suffix_automaton_takes_exactly_the_substrings():
     text = [0, 1, 0, 0, 2, 1, 0, 1, 0, 0, 1]
     moves = language_id.suffix_automaton(text, 3)
