@@ -2,7 +2,8 @@
 
 From each sentence of a document, a span takes the shortest run of at least
 ``sentences`` sentences with ``min_words`` words or more; a sentence of twice as many
-words makes a span alone. Spans are hashed and matched over all documents. The first place of a repeated span, by id and position, stays;
+words makes a span alone. In scripts that put no spaces between words, every few letters
+count as a word. Spans are hashed and matched over all documents. The first place of a repeated span, by id and position, stays;
 every sentence that another place covers goes.
 """
 
@@ -21,28 +22,36 @@ from aeolis.sources.storage import stored
 
 #: A sentence with the white space after it: up to a full stop, question or exclamation mark, or a line break.
 SENTENCE = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)\s*|\n\s*|\Z)", re.S)
+#: The same for all scripts: their own marks need no white space after them, and Thai and Lao end sentences by a space.
+ANY_SENTENCE = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)\s*|\n\s*|\Z"
+                          r"|(?:[。！？｡؟۔।॥\u1362\u1367\u0f0d\u0f0e\u104b\u17d4\u17d5]|．(?!\d))+[」』）”’》】]*\s*|(?<=[\u0e00-\u0eff])[^\S\n]+(?=[\u0e00-\u0eff]))", re.S)
+#: As many letters as a word has on average, in scripts without spaces: Chinese and Japanese; Thai, Lao, Tibetan, Burmese and Khmer.
+UNSPACED = re.compile(r"[\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{2}"
+                      r"|[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff]{4}")
 
 
 def sentences_of(text: str | None) -> list[str]:
     """The sentences of ``text``, which joined give the text again."""
-    return [s for s in SENTENCE.findall(text or "") if s]
+    text = text or ""
+    return [s for s in (SENTENCE if text.isascii() else ANY_SENTENCE).findall(text) if s]
 
 
 def spans(parts: list[str], sentences: int, min_words: int) -> Iterable[tuple[bytes, int, int]]:
     """Hash, first sentence and number of sentences of each span."""
-    words = [p.encode("utf-8", "surrogatepass").lower().split() for p in parts]
+    words = [p.strip().encode("utf-8", "surrogatepass").lower().split() for p in parts]
+    sizes = [len(w) if p.isascii() else max(len(w), len(w) - 1 + len(UNSPACED.findall(p))) for p, w in zip(parts, words)]
     joined, end, held = [b" ".join(w) for w in words], 0, 0
     enough = lambda n, held: held >= min_words and (n >= sentences or held >= 2 * min_words)
     for start in range(len(parts)):
-        if len(words[start]) >= 2 * min_words:
-            end, held = start + 1, len(words[start])
+        if sizes[start] >= 2 * min_words:
+            end, held = start + 1, sizes[start]
         while end < len(parts) and not enough(end - start, held):
-            held += len(words[end])
+            held += sizes[end]
             end += 1
         if not enough(end - start, held):
             return
         yield xxhash.xxh3_128_digest(b"\n".join(joined[start:end])), start, end - start
-        held -= len(words[start])
+        held -= sizes[start]
 
 
 def without_repeated_passages(docs: DataFrame, sentences: int = 2, min_words: int = 12, id_col: str = "doc_id",

@@ -76,6 +76,15 @@ def test_long_sentences_count_as_passages(spark):
     assert rows == {1: f"Here. {long}There.", 2: "Now. Then."}
 
 
+def test_passages_repeat_in_scripts_without_spaces(spark):
+    chinese = "山上的雪在春天慢慢融化成小溪。溪水流过村庄旁边的田地和果园！"  # made up, as is the Thai
+    thai = "หิมะบนภูเขาละลายในฤดูใบไม้ผลิ น้ำไหลผ่านหมู่บ้านและทุ่งนาใกล้สวนผลไม้ "
+    docs = spark.createDataFrame([(1, chinese), (2, f"今天很冷。{chinese}明天下雨。"), (3, chinese), (4, f"{thai}วันนี้"),
+                                  (5, f"อากาศดี {thai}พรุ่งนี้")], "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in passages.without_repeated_passages(docs).collect()}
+    assert rows == {1: chinese, 2: "今天很冷。明天下雨。", 3: "", 4: f"{thai}วันนี้", 5: "อากาศดี พรุ่งนี้"}
+
+
 def test_benchmark_items_match_exact_containment(spark):
     chance = random.Random(3)
     words = lambda n: [chance.choice(["red", "green", "blue", "grey", "pink", "gold", "teal", "plum"]) + str(chance.randrange(9)) for _ in range(n)]
