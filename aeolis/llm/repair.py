@@ -4,33 +4,26 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Symbols of a grammar, so that a sequence takes two bytes a symbol where ids allow.
-SYMBOLS = 1 << 16
 _BITS = 18
 
 
-def _frequent_pairs(seq: np.ndarray, least: int, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Up to ``most`` frequent pairs of neighbours, where they stand, and which of them stands there.
+def _frequent_pairs(seq: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs of neighbours with ``least`` places or more, where they stand, and which of them stands there.
 
-    Pairs are counted in hashed buckets, one pair to a bucket, so a pair may have to
-    wait for a later round. A pair counts as frequent from ``least`` places.
+    Pairs are counted in hashed buckets first, and exactly where a bucket holds enough.
     """
     pairs = seq[:-1].astype(np.uint64) << np.uint64(32) | seq[1:]
     bucket = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BITS)).astype(np.int32)
-    owner = np.zeros(1 << _BITS, np.uint64)
-    owner[bucket] = pairs
-    at = np.flatnonzero(owner[bucket] == pairs)
-    counts = np.bincount(bucket[at], minlength=1 << _BITS)
-    frequent = np.flatnonzero(counts >= least)
-    frequent = frequent[np.argsort(-counts[frequent], kind="stable")[:most]]
-    number = np.full(1 << _BITS, -1, np.int32)
-    number[frequent] = np.arange(len(frequent), dtype=np.int32)
-    which = number[bucket[at]]
-    return owner[frequent], at[which >= 0], which[which >= 0]
+    at = np.flatnonzero((np.bincount(bucket, minlength=1 << _BITS) >= least)[bucket])
+    found, which, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
+    frequent = counts >= least
+    number = np.where(frequent, np.cumsum(frequent) - 1, -1)
+    which = number[which]
+    return found[frequent], at[which >= 0], which[which >= 0]
 
 
-def compress(ids: np.ndarray, rounds: int = 4, least: int = 8) -> tuple[int, np.ndarray, np.ndarray]:
-    """Replace frequent pairs by new symbols, round after round.
+def compress(ids: np.ndarray, least: int = 8) -> tuple[int, np.ndarray, np.ndarray]:
+    """Replace frequent pairs by new symbols, until no pair has ``least`` places.
 
     Returns the first new symbol, the rules (a pair for each new symbol, which may
     hold earlier ones) and the remaining sequence. Of overlapping pairs the left one
@@ -40,11 +33,8 @@ def compress(ids: np.ndarray, rounds: int = 4, least: int = 8) -> tuple[int, np.
     first = int(seq.max()) + 1 if len(seq) else 0
     rules: list[np.ndarray] = []
     made = 0
-    for turn in range(rounds):
-        room = max(SYMBOLS - first - made, 0) // (rounds - turn)
-        if len(seq) < 2 or not room:
-            break
-        chosen, at, which = _frequent_pairs(seq, least, room)
+    while len(seq) > 1:
+        chosen, at, which = _frequent_pairs(seq, least)
         if not len(chosen):
             break
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, np.arange(len(at)), 0))
@@ -62,13 +52,29 @@ def compress(ids: np.ndarray, rounds: int = 4, least: int = 8) -> tuple[int, np.
 def expansion_lengths(first: int, rules: np.ndarray) -> np.ndarray:
     """Number of ids that each new symbol stands for."""
     lengths = np.ones(len(rules), np.int64)
-    for _ in range(64):
+    while True:
         sides = [np.where(side < first, 1, lengths[np.maximum(side.astype(np.int64) - first, 0)]) for side in rules.T]
         longer = sides[0] + sides[1] if len(rules) else lengths
         if (longer == lengths).all():
-            break
+            return lengths
         lengths = longer
-    return lengths
+
+
+def pack(seq: np.ndarray, symbols: int) -> tuple[int, bytes]:
+    """Bytes that a symbol below ``symbols`` takes, and the packed sequence; of three bytes, the highest stand at the end."""
+    if symbols <= 1 << 16:
+        return 2, seq.astype("<u2").tobytes()
+    if symbols <= 1 << 24:
+        return 3, (seq & 0xFFFF).astype("<u2").tobytes() + (seq >> 16).astype(np.uint8).tobytes()
+    return 4, seq.astype("<u4").tobytes()
+
+
+def unpack(width: int, packed: bytes) -> np.ndarray:
+    """The sequence that ``pack`` made into bytes."""
+    if width != 3:
+        return np.frombuffer(packed, f"<u{width}")
+    n = len(packed) // 3
+    return np.frombuffer(packed, "<u2", n) | np.frombuffer(packed, np.uint8, n, 2 * n).astype(np.uint32) << 16
 
 
 def expand(first: int, rules: np.ndarray, seq: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@
 A token folder holds two Parquet tables. ``blocks`` has a row for every million ids or
 so, in order of document id: the document ids and their numbers of tokens, a Re-Pair
 grammar (``first``, ``rules``, and ``lengths``, the ids each rule stands for) and the
-``sequence`` it leaves, all little-endian. ``starts`` has the number of ids before
+``sequence`` it leaves, of ``width`` bytes a symbol, all little-endian. ``starts`` has the number of ids before
 each block. With the lengths, any range of ids is decoded without expanding the rest.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aeolis.llm.repair import compress, expand, expand_range, expansion_lengths
+from aeolis.llm.repair import compress, expand, expand_range, expansion_lengths, pack, unpack
 
 #: Characters that are split into words, and words that are kept encoded, at a time.
 CHARS, CACHED_WORDS = 1 << 20, 300_000
@@ -114,12 +114,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
         def packed() -> pd.DataFrame:
             first, rules, seq = compress(np.frombuffer(b"".join(ids), "<u4"))
-            narrow = "<u2" if first + len(rules) <= 1 << 16 else "<u4"
+            width, sequence = pack(seq, first + len(rules))
             return pd.DataFrame([{
                 "part": part, "block": block, "tokens": held, "docs": list(docs_in), "doc_tokens": [len(x) // 4 for x in ids],
                 "first": first, "rules": rules.astype("<u4").tobytes(),
                 "lengths": expansion_lengths(first, rules).astype("<u4").tobytes(),
-                "width": int(narrow[-1]), "sequence": seq.astype(narrow).tobytes()}])
+                "width": width, "sequence": sequence}])
 
         for batch in batches:
             for group in _groups(batch):
@@ -149,7 +149,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
 def _grammar(row) -> tuple[int, np.ndarray, np.ndarray]:
     return (int(row.first_symbol), np.frombuffer(row.rules, "<u4").reshape(-1, 2),
-            np.frombuffer(row.sequence, f"<u{row.width}"))
+            unpack(row.width, row.sequence))
 
 
 def _open(spark: SparkSession, folder: str) -> DataFrame:

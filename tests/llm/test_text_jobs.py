@@ -99,6 +99,19 @@ def test_grammar_gives_the_ids_back():
         assert (repair.expand_range(first, rules, lengths, seq, start, stop) == ids[start:stop]).all()
 
 
+def test_grammar_leaves_no_frequent_pair():
+    chance = random.Random(6)
+    copied = [chance.randrange(5000) for _ in range(1000)]
+    for largest in (4999, 70_000, 1 << 25):
+        ids = np.array(copied * 64 + [largest], np.uint32)
+        first, rules, seq = repair.compress(ids)
+        assert len(seq) < len(ids) / 500
+        lengths = repair.expansion_lengths(first, rules)
+        assert lengths.max() > 16 and (repair.expand_range(first, rules, lengths, seq, 900, 2100) == ids[900:2100]).all()
+        width, packed = repair.pack(seq, first + len(rules))
+        assert len(packed) == width * len(seq) and (repair.expand(first, rules, repair.unpack(width, packed)) == ids).all()
+
+
 def test_token_files_round_trip(spark, ragged_docs, no_docs, tmp_path):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER)
