@@ -15,6 +15,11 @@ from aeolis.llm.text import word_count
 from aeolis.sources.storage import stored
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row``, stored so that each row has the same number whenever it is read."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without letters; a short text that fits several languages equally well stays."""
     found = language_id.predict_language(docs, jobs.learn_languages(spark, base_dir))
@@ -22,16 +27,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id; rows without an id go."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Each row counts on its own, also one without an id or with another row's id; a row without an id
+    stays only if its whole group has none.
+    """
+    rows = _numbered(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.select(key.alias("_key"), "text"), id_col="_key")
+    first = groups.where("_key = component_id").select("_key._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = stored(decontamination.contaminated(docs, jobs.read_table(spark, base_dir, "benchmark"))
-                   .select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark item, each row on its own, with an id or without."""
+    rows = _numbered(docs)
+    leaks = stored(decontamination.contaminated(rows, jobs.read_table(spark, base_dir, "benchmark"), id_col="_row")
+                   .select("_row").distinct(), "leaks")
+    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

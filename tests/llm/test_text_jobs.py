@@ -155,6 +155,21 @@ def test_language_stage_keeps_short_texts_that_fit_several_languages(spark, monk
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, DATA).collect()} == {1, 3}
 
 
+def test_near_duplicate_stage_needs_no_unique_ids(spark):
+    rows = [(None, "a text found nowhere else"), (7, "one of two texts under an id"), (7, "snow melts slowly up there"),
+            (None, "copied words"), (9, "copied words"), (8, "Copied  words"), (None, "said twice"), (None, "said twice")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, DATA).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([*rows[:3], rows[5], rows[6]], key=str)
+
+
+def test_leak_stage_needs_no_unique_ids(spark):
+    items = jobs.read_table(spark, DATA, "benchmark").where("size(split(text, ' ')) > 20")
+    leak = items.orderBy("item_id").first().text
+    docs = spark.createDataFrame([(None, leak), (None, "clean"), (7, leak), (7, "clean too")], "doc_id long, text string")
+    assert {r.text for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, DATA).collect()} == {"clean", "clean too"}
+
+
 @pytest.mark.parametrize("stage", [s for _, s in corpus_pipeline.STAGES], ids=[n for n, _ in corpus_pipeline.STAGES])
 def test_pipeline_stages_take_odd_and_empty_tables(spark, ragged_docs, no_docs, stage):
     stage(spark, ragged_docs, DATA).collect()
