@@ -134,16 +134,18 @@ def cleaning_report_by_file(df: DataFrame, feed: str, flag: str = WIND_FLAG,
 
     Rows are compared on every column but the file name. Files are ordered by
     name, so the first copy of a distinct row (in the earliest file holding it)
-    is not a repeat and every other copy is. One shuffle, on the row's columns.
+    is not a repeat and every other copy is. Copies are counted per file before the
+    files of a distinct row are ordered, so a row repeated very often is no load on one task.
     """
     columns = [c for c in df.columns if c != source]
-    first_copy = F.row_number().over(Window.partitionBy(*columns).orderBy(source))
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    earliest = F.row_number().over(Window.partitionBy(*columns).orderBy(source)) == 1
     invalid = F.coalesce(F.col(flag) != 0, F.lit(True)) if flag in df.columns else F.lit(False)
-    marked = df.select(source, (first_copy > 1).alias("_repeat"), invalid.alias("_invalid"))
+    marked = counted.select(source, "_copies", earliest.cast("long").alias("_first"), invalid.alias("_invalid"))
     return marked.groupBy(source).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if("_repeat").alias("n_repeats"),
-        F.count_if("_invalid").alias("n_invalid"),
+        F.sum("_copies").alias("n_rows"),
+        F.sum(F.col("_copies") - F.col("_first")).alias("n_repeats"),
+        F.sum(F.when(F.col("_invalid"), F.col("_copies")).otherwise(0)).alias("n_invalid"),
     ).select(F.lit(feed).alias("feed"), F.col(source).alias("arquivo"),
              "n_rows", "n_repeats", "n_invalid")
 

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from aeolis.functions.names import with_name_key
-from aeolis.operators import joins, modelling, scoping
+from aeolis.operators import cleaning, joins, modelling, scoping
 from tests.fixtures import complexes_df, detail_df, registry_df
 from tests.helpers import assert_same_rows
 
@@ -37,6 +37,21 @@ def test_feeds_are_not_shuffled_by_name(spark):
     assert _exchanges(with_name_key(complexes, "nom_usina", "key")) == []
 
 
+def _merged_before_shuffles(df) -> bool:
+    """Whether the rows of every shuffle come from an aggregate, so that copies are merged first."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    below = [next(x for x in lines[i + 1:] if "Project" not in x) for i, line in enumerate(lines) if "Exchange" in line]
+    return len(below) > 0 and all("Aggregate" in x for x in below)
+
+
+def test_file_report_counts_copies_before_ordering_files(spark):
+    row = detail_df(spark).limit(1).withColumn("arquivo", F.lit("b"))
+    feed = row.unionByName(row).unionByName(row.withColumn("arquivo", F.lit("a"))).unionByName(row.withColumn("arquivo", F.lit("a")))
+    report = cleaning.cleaning_report_by_file(feed, "detail")
+    assert_same_rows(report.collect(), [("detail", "a", 2, 1, 0), ("detail", "b", 2, 2, 0)])
+    assert _merged_before_shuffles(cleaning.cleaning_report_by_file(detail_df(spark).withColumn("arquivo", F.lit("a")), "detail"))
+
+
 def test_unmatched_readings_by_complex(spark):
     detail = detail_df(spark).where("nom_conjuntousina <> 'Conj. São João'")
     complexes = complexes_df(spark).where("nom_usina <> 'CONJ. OUTRO'")
