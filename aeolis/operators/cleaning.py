@@ -35,13 +35,11 @@ def spread_columns(df: DataFrame) -> list[str]:
 def drop_exact_repeats(df: DataFrame) -> DataFrame:
     """One row per set of rows equal in every column; nulls compare equal.
 
-    Rows are shuffled once on columns that nearly identify a reading, and
-    repeats are removed after the shuffle. Exact repeats are rare, so a map-side
-    combine would save almost nothing; hashing on the reading's identity keeps
-    every task the same size even when one complex holds a third of the rows.
+    Copies are merged within each input task before the one shuffle, so a row
+    repeated very often is no load on one task; hashing on all columns spreads
+    the rest evenly even when one complex holds a third of the rows.
     """
-    spread = spread_columns(df)
-    return (df.repartition(*spread) if spread else df).dropDuplicates()
+    return df.dropDuplicates()
 
 
 def keep_valid_flag(df: DataFrame, flag: str = WIND_FLAG) -> DataFrame:

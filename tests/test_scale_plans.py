@@ -52,6 +52,11 @@ def test_file_report_counts_copies_before_ordering_files(spark):
     assert _merged_before_shuffles(cleaning.cleaning_report_by_file(detail_df(spark).withColumn("arquivo", F.lit("a")), "detail"))
 
 
+def test_cleaning_merges_copies_before_the_shuffle(spark):
+    assert _merged_before_shuffles(cleaning.clean_feed(detail_df(spark)))
+    assert _merged_before_shuffles(cleaning.clean_feed(complexes_df(spark)))
+
+
 def test_unmatched_readings_by_complex(spark):
     detail = detail_df(spark).where("nom_conjuntousina <> 'Conj. São João'")
     complexes = complexes_df(spark).where("nom_usina <> 'CONJ. OUTRO'")
