@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from aeolis.functions.columns import as_column
 
 # Accepted reading-time layouts: 'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DDTHH:MM:SS';
-# 'YYYY-MM-DD HH:MM'; 'A/B/YYYY HH:MM' with A as the month when it is at most 12,
-# else as the day.
+# 'YYYY-MM-DD HH:MM'; 'A/B/YYYY HH:MM', day first, or month first where B can only be a day.
 ISO_ANY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}| [0-9]{2}:[0-9]{2})$"
 SLASH_MINUTES = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
 
@@ -46,8 +45,8 @@ def parse_instant(text) -> Column:
     iso = c.try_cast("timestamp_ntz")
     a = _part(c, SLASH_MINUTES, 1)
     b = _part(c, SLASH_MINUTES, 2)
-    month = F.when(a <= 12, a).otherwise(b)
-    day = F.when(a <= 12, b).otherwise(a)
+    month = F.when(b <= 12, b).otherwise(a)
+    day = F.when(b <= 12, a).otherwise(b)
     slash = _assemble(_part(c, SLASH_MINUTES, 3), month, day,
                       _part(c, SLASH_MINUTES, 4), _part(c, SLASH_MINUTES, 5), F.lit(0))
     parsed = F.when(c.rlike(ISO_ANY), iso).when(c.rlike(SLASH_MINUTES), slash)

@@ -11,11 +11,9 @@ character at a time (upper-casing is context free and NFKD only reorders
 combining marks, which are non-ASCII and dropped anyway), so the key of a text
 is the concatenation of the keys of its characters. The per-character key is
 tabulated once from Python's ``unicodedata`` and applied as JVM expressions:
-a ``translate`` for characters whose key is one character, a chain of
-``replace`` calls (run only when such a character is present) for the few
-whose key is longer, and a final regular expression that drops the rest. The
-whole fold therefore stays inside whole-stage code generation, with no Python
-worker.
+a ``translate`` for characters whose key is one character, a fold over a literal
+table (run only when such a character is present) for the few whose key is
+longer, and a final regular expression that drops the rest. No Python worker runs.
 """
 
 from __future__ import annotations
@@ -28,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeolis.functions.columns import as_column
-from aeolis.sources.storage import stored
 
 _KEPT = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
 
@@ -72,30 +69,26 @@ def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
 def fold_name(name) -> Column:
     """Column expression giving the matching key of ``name``; null stays null.
 
-    Per row this is one ``translate`` and one regular expression; the chain of
-    multi-character replacements runs only for texts holding such a character
-    (detected by a ``translate`` that deletes them). For a large table with few
-    distinct names, ``with_name_key`` folds each distinct name once instead.
+    Per row this is one regular expression, and for texts beyond ASCII one or two
+    ``translate`` calls; replacements by several characters run only for texts that
+    hold such a character (detected by a ``translate`` that deletes them).
     """
     c = as_column(name)
     single_from, single_to, expansions = _fold_tables()
-    expanded = c
-    for ch, key in expansions:
-        expanded = F.replace(expanded, F.lit(ch), F.lit(key))
+    table = F.array(*[F.struct(F.lit(ch).alias("ch"), F.lit(key).alias("key")) for ch, key in expansions])
+    present = F.filter(table, lambda e: F.contains(c, e["ch"]))
+    expanded = F.aggregate(present, c, lambda text, e: F.replace(text, e["ch"], e["key"]))
     expansion_chars = "".join(ch for ch, _ in expansions)
     needs_expansion = F.length(F.translate(c, expansion_chars, "")) < F.length(c)
-    text = F.when(needs_expansion, expanded).otherwise(c)
-    text = F.translate(text, single_from, single_to)
-    return F.regexp_replace(text, "[^A-Z0-9]", "")
+    text = F.translate(F.when(needs_expansion, expanded).otherwise(c), single_from, single_to)
+    ascii_only = F.octet_length(c) == F.char_length(c)
+    return F.regexp_replace(F.when(ascii_only, F.upper(c)).otherwise(text), "[^A-Z0-9]", "")
 
 
 def with_name_key(df: DataFrame, name_col: str, key_col: str) -> DataFrame:
-    """Add ``key_col``, the matching key of ``name_col``, folding each distinct name once.
+    """Add ``key_col``, the matching key of ``name_col``.
 
-    The distinct names and their keys are stored first, so the planner knows the
-    size of that table and broadcasts it when small: the rows are then neither
-    shuffled by name, which few names would make uneven, nor folded one by one.
+    The key is worked out row by row where the row is read: rows are not shuffled by
+    name, which few names would make uneven, and no job runs before the plan does.
     """
-    names = stored(df.select(F.col(name_col).alias("_fold_name")).distinct()
-                   .withColumn(key_col, fold_name("_fold_name")), "name-keys")
-    return df.join(names, df[name_col].eqNullSafe(names["_fold_name"]), "left").drop("_fold_name")
+    return df.withColumn(key_col, fold_name(name_col))

@@ -20,18 +20,6 @@ from aeolis.functions import percent
 from aeolis.sources.feeds import INSTANT, SOURCE_FILE, WIND_FLAG
 
 
-# Columns that almost identify a reading; shuffling on them spreads rows evenly
-# (one reading per plant or complex per instant), whatever the complex sizes.
-SPREAD_COLUMNS = (("ceg", "din_instante"), ("nom_usina", "din_instante"))
-
-
-def spread_columns(df: DataFrame) -> list[str]:
-    for cols in SPREAD_COLUMNS:
-        if all(c in df.columns for c in cols):
-            return list(cols)
-    return []
-
-
 def drop_exact_repeats(df: DataFrame) -> DataFrame:
     """One row per set of rows equal in every column; nulls compare equal.
 
@@ -73,11 +61,10 @@ def cleaning_report(df: DataFrame, feed: str, flag: str = WIND_FLAG) -> DataFram
     """One row: rows in, exact repeats removed, invalid rows removed, rows out.
 
     Invalid rows are counted among the distinct rows, so
-    ``rows_in = duplicates + invalid + rows_out``. One shuffle: the distinct rows
-    are counted with their multiplicity and summed.
+    ``rows_in = duplicates + invalid + rows_out``. One shuffle: copies are counted
+    within each input task first, so a row repeated very often is no load on one task.
     """
-    spread = spread_columns(df)
-    counted = (df.repartition(*spread) if spread else df).groupBy(*df.columns).count()
+    counted = df.groupBy(*df.columns).count()
     valid = (F.col(flag) == 0) if flag in df.columns else F.lit(True)
     agg = counted.agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("rows_in"),

@@ -8,15 +8,15 @@ normalization, so those are checked against Python's ``unicodedata`` instead.
 """
 
 # Reading-time text to timestamp: ISO with seconds ('T' or space), ISO to the
-# minute, or 'A/B/YYYY HH:MM' read month first when A is at most 12.
+# minute, or 'A/B/YYYY HH:MM' read day first unless B is above 12.
 _PARSE = """CASE
   WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
     THEN strptime(replace({t}, 'T', ' '), '%Y-%m-%d %H:%M:%S')
   WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}')
     THEN strptime({t}, '%Y-%m-%d %H:%M')
   WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}')
-    THEN CASE WHEN CAST(split_part({t}, '/', 1) AS INTEGER) <= 12
-              THEN strptime({t}, '%m/%d/%Y %H:%M') ELSE strptime({t}, '%d/%m/%Y %H:%M') END
+    THEN CASE WHEN CAST(split_part({t}, '/', 2) AS INTEGER) <= 12
+              THEN strptime({t}, '%d/%m/%Y %H:%M') ELSE strptime({t}, '%m/%d/%Y %H:%M') END
 END"""
 
 

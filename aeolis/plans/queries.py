@@ -395,7 +395,7 @@ def monthly_generation_from_tables(spark: SparkSession, base_dir: str, project:
     complexes = cleaning.clean_feed(feeds.load_complexes(spark, base_dir))
     scoped = (scoping.scope_detail(detail, feeds.load_registry(spark, base_dir))
               .where(F.col("projeto") == F.upper(F.lit(project))))
-    mine = joins.attach_complex_readings(scoped, scoping.scope_complexes(complexes, scoped))
+    mine = joins.attach_complex_readings(scoped, complexes)
     return (mine.groupBy(F.year(INSTANT).alias("ano"), F.month(INSTANT).alias("mes"))
             .agg(F.sum("val_geracaoverificada").alias("geracao_total_mw")))
 

@@ -53,11 +53,21 @@ class Workspace:
             ws.spark = spark
             return ws
 
-    def _ensure(self, stage: str, build) -> None:
+    def _ensure(self, stage: str) -> None:
+        """Build the layers up to ``stage`` that are not stored yet."""
+        build = {
+            "clean": lambda: pipeline.clean_stage(self.detail_raw(), self.complexes_raw(), self.layout),
+            "scope": lambda: pipeline.scope_stage(self.spark, self.registry(), self.layout),
+            "analytic": lambda: pipeline.analytic_stage(self.spark, self.layout),
+            "warehouse": lambda: pipeline.warehouse_stage(self.spark, self.layout),
+        }
         with self._lock:
-            if stage not in self._built:
-                build()
-                self._built.add(stage)
+            for name, run in build.items():
+                if name not in self._built:
+                    run()
+                    self._built.add(name)
+                if name == stage:
+                    return
 
     # raw inputs ------------------------------------------------------------
     def detail_raw(self) -> DataFrame:
@@ -71,24 +81,21 @@ class Workspace:
 
     # stored layers ---------------------------------------------------------
     def cleaned(self) -> tuple[DataFrame, DataFrame]:
-        self._ensure("clean", lambda: pipeline.clean_stage(self.detail_raw(), self.complexes_raw(), self.layout))
+        self._ensure("clean")
         return (self.spark.read.parquet(self.layout.detail_clean),
                 self.spark.read.parquet(self.layout.complexes_clean))
 
     def scoped(self) -> tuple[DataFrame, DataFrame]:
-        self.cleaned()
-        self._ensure("scope", lambda: pipeline.scope_stage(self.spark, self.registry(), self.layout))
+        self._ensure("scope")
         return (self.spark.read.parquet(self.layout.detail_scoped),
                 self.spark.read.parquet(self.layout.complexes_scoped))
 
     def analytic(self) -> DataFrame:
-        self.scoped()
-        self._ensure("analytic", lambda: pipeline.analytic_stage(self.spark, self.layout))
+        self._ensure("analytic")
         return pipeline.read_analytic(self.spark, self.layout)
 
     def warehouse(self) -> dict[str, DataFrame]:
-        self.analytic()
-        self._ensure("warehouse", lambda: pipeline.warehouse_stage(self.spark, self.layout))
+        self._ensure("warehouse")
         return pipeline.read_warehouse(self.spark, self.layout)
 
     def table_sizes(self) -> DataFrame:

@@ -87,11 +87,12 @@ def test_shared_complex_counts_in_full_for_each_project(spark):
     assert_same_rows(lost, [("DDD", 2026, 2, "ENE", 0.5, 2.0), ("DDD", 2026, 3, "CNF", 0.5, 5.0)])
 
 
-def test_freshness_is_year_and_month(spark):
-    dim = spark.createDataFrame([(dt.datetime(2027, 1, 5),)], "data_hora timestamp_ntz")
-    assert quality.freshness_check(dim).collect()[0].fresh is False
-    dim = spark.createDataFrame([(dt.datetime(2026, 4, 5),)], "data_hora timestamp_ntz")
-    assert quality.freshness_check(dim).collect()[0].fresh is True
+@pytest.mark.parametrize("latest, fresh", [
+    (None, False), (dt.datetime(2026, 2, 28, 23, 30), False), (dt.datetime(2025, 12, 1), False),
+    (dt.datetime(2026, 3, 1), True), (dt.datetime(2026, 4, 5), True), (dt.datetime(2027, 1, 5), True)])
+def test_data_are_fresh_from_the_expected_month_on(spark, latest, fresh):
+    dim = spark.createDataFrame([(latest,)] if latest else [], "data_hora timestamp_ntz")
+    assert quality.freshness_check(dim).collect() == [(latest, fresh)]
 
 
 def test_rules_on_null_and_nan(spark):

@@ -51,7 +51,7 @@ def test_parse_instant_forms(spark):
               "13/10/2025 00:30", "12/31/2025 23:30"]
     assert _one_column(spark, values, parse_instant) == [
         dt.datetime(2025, 10, 1, 0, 30), dt.datetime(2025, 10, 1, 0, 30), dt.datetime(2025, 10, 1, 0, 30),
-        dt.datetime(2025, 1, 10, 0, 30), dt.datetime(2025, 10, 13, 0, 30), dt.datetime(2025, 12, 31, 23, 30)]
+        dt.datetime(2025, 10, 1, 0, 30), dt.datetime(2025, 10, 13, 0, 30), dt.datetime(2025, 12, 31, 23, 30)]
 
 
 @pytest.mark.parametrize("junk", ["junk", "2025-13-01 00:00:00", "31/31/2025 00:30", "2025-10-01T00:30"])

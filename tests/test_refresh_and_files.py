@@ -56,7 +56,9 @@ def test_quoted_text_comes_back_unchanged(spark, scratch):
 
 def test_replaced_tables_are_read_anew(spark, small_dir, scratch):
     base = os.path.join(scratch, "tables")
-    shutil.copytree(small_dir, base)
+    os.makedirs(base)
+    for name in os.listdir(small_dir):  # contents only: the data folder may be read-only
+        shutil.copyfile(os.path.join(small_dir, name), os.path.join(base, name))
     before = queries.clean_detail_feed(spark, base)
     rows = before.count()
     spark.read.parquet(f"{small_dir}/plant_readings.parquet").where("arquivo = 'detail_2025_10.csv'").write.parquet(f"{base}/fewer")

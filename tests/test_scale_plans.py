@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 from pyspark.sql import functions as F
 
 from aeolis.functions.names import with_name_key
 from aeolis.operators import cleaning, joins, modelling, scoping
+from aeolis.plans import queries
+from aeolis.sources.storage import storage_root
 from tests.fixtures import complexes_df, detail_df, registry_df
 from tests.helpers import assert_same_rows
 
@@ -55,6 +58,26 @@ def test_file_report_counts_copies_before_ordering_files(spark):
 def test_cleaning_merges_copies_before_the_shuffle(spark):
     assert _merged_before_shuffles(cleaning.clean_feed(detail_df(spark)))
     assert _merged_before_shuffles(cleaning.clean_feed(complexes_df(spark)))
+    report = cleaning.cleaning_report(detail_df(spark), "detail")
+    assert _exchanges(report) and _merged_before_shuffles(report)
+
+
+def test_building_the_join_starts_no_job(spark):
+    detail, complexes = detail_df(spark), complexes_df(spark)
+    spark.sparkContext.setJobGroup("plan-only", "build a plan")
+    try:
+        joins.attach_complex_readings(detail, complexes)
+        assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("plan-only")) == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_a_second_report_writes_no_table(spark, small_dir):
+    queries.restriction_summary(spark, small_dir).collect()
+    stored_tables = os.path.join(storage_root(spark), "aeolis")
+    before = set(os.listdir(stored_tables))
+    queries.restriction_summary(spark, small_dir).collect()
+    assert set(os.listdir(stored_tables)) == before
 
 
 def test_unmatched_readings_by_complex(spark):
