@@ -2,20 +2,22 @@
 
 Every function takes ``(spark, base_dir)``, where the folder holds ``documents``
 (``doc_id``, ``text``, ``lang``, ``source``) as Parquet and, where a job says so,
-``labels`` or ``benchmark``. Each applies one operator to the whole table.
+``labels``, ``benchmark`` or ``embeddings`` (``vec_id``, ``embedding``, ``label``).
+Each applies one operator to the whole table.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeolis.llm import (decontamination, exact_dedup, language_id, line_dedup, mixing, passages, personal_data, quality,
-                        simhash, token_files)
+                        simhash, token_files, vector_codes, whitening)
 from aeolis.llm.text import word_count
-from aeolis.sources.storage import scratch_folder
+from aeolis.sources.storage import scratch_folder, stored
 
 #: The tokenizer file in the folder that TOKENIZER_DIR names, and the id that ends a document.
 TOKENIZER, END_ID = "word_bpe_49k.json", 1
@@ -111,3 +113,19 @@ def tokenized(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def token_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place, length and checksum of every document's ids in the token files."""
     return tokenized(spark, read_table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eight components of most variance of every embedding, uncorrelated and of variance one."""
+    return whitening.component_table(read_table(spark, base_dir, "embeddings"))
+
+
+def vector_compression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sixteen-byte code of every embedding, with its error, its label's error and a digest of the codebooks."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = vector_codes.fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist() if books else [])).encode()).hexdigest()
+    coded = stored(vector_codes.compressed(vectors, books), "vector-codes")
+    by_label = stored(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
