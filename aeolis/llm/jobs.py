@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeolis.llm import (decontamination, exact_dedup, language_id, line_dedup, mixing, passages, personal_data, quality,
-                        simhash, token_files, vector_codes, whitening)
+                        scoring, simhash, token_files, vector_codes, whitening)
 from aeolis.llm.text import word_count
 from aeolis.sources.storage import scratch_folder, stored
 
 #: The tokenizer file in the folder that TOKENIZER_DIR names, and the id that ends a document.
 TOKENIZER, END_ID = "word_bpe_49k.json", 1
+#: The file of subword ranks in the same folder that likelihoods are worked out with.
+SUBWORD_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -84,9 +86,9 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
-def held_out(id_col: str = "doc_id") -> Column:
-    """Whether a document belongs to the fifth that language models do not learn from."""
-    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
+def held_out(id_col: str = "doc_id", fold: int = 0) -> Column:
+    """Whether a document belongs to one of five folds, which a model does not learn from."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == fold
 
 
 def learn_languages(spark: SparkSession, base_dir: str) -> language_id.LanguageModel:
@@ -115,6 +117,14 @@ def token_output(spark: SparkSession, base_dir: str) -> DataFrame:
     return tokenized(spark, read_table(spark, base_dir, "documents").select("doc_id", "text"))
 
 
+def text_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document's text is, by word counts and by a self-attention model; a fifth is held out from learning."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], SUBWORD_RANKS)
+    scores = scoring.score_texts(docs, ~held_out(fold=1), ranks)
+    return scores.select("doc_id", F.coalesce(held_out(fold=1), F.lit(True)).alias("held_out"), *scores.columns[1:])
+
+
 def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The eight components of most variance of every embedding, uncorrelated and of variance one."""
     return whitening.component_table(read_table(spark, base_dir, "embeddings"))
