@@ -75,7 +75,8 @@ def fold_name(name) -> Column:
     """
     c = as_column(name)
     single_from, single_to, expansions = _fold_tables()
-    table = F.array(*[F.struct(F.lit(ch).alias("ch"), F.lit(key).alias("key")) for ch, key in expansions])
+    # One SQL text: a column object for each character would take seconds to make.
+    table = F.expr(f"array({', '.join(f"struct('{ch}' as ch, '{key}' as key)" for ch, key in expansions)})")
     present = F.filter(table, lambda e: F.contains(c, e["ch"]))
     expanded = F.aggregate(present, c, lambda text, e: F.replace(text, e["ch"], e["key"]))
     expansion_chars = "".join(ch for ch, _ in expansions)

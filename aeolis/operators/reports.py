@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeolis.functions import SLOT_MINUTES, energy_mwh, parse_bound, time_key
+from aeolis.functions import SLOT_MINUTES, energy_mwh, parse_bound, raw_percent, time_key
 from aeolis.functions.measures import SLOT_HOURS
 from aeolis.operators.quality import negative_generation, wind_out_of_range
 
@@ -165,6 +165,38 @@ def lost_energy_by_project_month(facto_restricao, dim_spe, dim_tempo) -> DataFra
         F.coalesce(F.sum("_e"), F.lit(0.0)).alias("energia_mwh_perdida"))
 
 
+def restriction_by_project(facto_restricao, dim_spe) -> DataFrame:
+    """``restriction_summary`` of every project at once: curtailed hours and lost energy per project and reason."""
+    per_complex = (facto_restricao.where(F.col("cod_razaorestricao").isNotNull())
+                   .groupBy("fk_conjunto", "cod_razaorestricao").agg(
+                       F.count(F.lit(1)).alias("_n"), F.sum(energy_mwh("val_geracaolimitada")).alias("_e")))
+    return per_complex.join(_owners(dim_spe), F.col("fk_conjunto") == F.col("_c")).groupBy("projeto", "cod_razaorestricao").agg(
+        (F.sum("_n") * F.lit(SLOT_HOURS)).alias("horas_restricao"),
+        F.coalesce(F.sum("_e"), F.lit(0.0)).alias("energia_mwh_perdida"))
+
+
+def _owners(dim_spe: DataFrame) -> DataFrame:
+    """Each complex (``_c``) with every project that holds one of its plants."""
+    return dim_spe.select(F.col("fk_conjunto").alias("_c"), "projeto").distinct()
+
+
+def curtailment_share_by_project_month(facto_restricao, dim_spe, dim_tempo) -> DataFrame:
+    """Lost energy as a percent of reference generation per project and month, the hardest hit first.
+
+    All rows of a project's complexes add to the reference, only those with a reason to the loss; a shared complex
+    counts in full for each of its projects. The percent is unrounded, and null where the reference is 0.
+    """
+    lost = F.when(F.col("cod_razaorestricao").isNotNull(), energy_mwh("val_geracaolimitada"))
+    per_complex = (facto_restricao.join(dim_tempo.select("id_tempo", "ano", "mes"), F.col("fk_tempo") == F.col("id_tempo"))
+                   .groupBy("fk_conjunto", "ano", "mes").agg(
+                       F.sum(lost).alias("_lost"), F.sum(energy_mwh("val_geracaoreferencia")).alias("_reference")))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
+    return (per_complex.join(_owners(dim_spe), F.col("fk_conjunto") == F.col("_c")).groupBy("projeto", "ano", "mes").agg(
+        total("_lost").alias("energia_mwh_perdida"), total("_reference").alias("energia_mwh_referencia"))
+        .withColumn("pct_perdida", raw_percent("energia_mwh_perdida", "energia_mwh_referencia"))
+        .orderBy(F.col("pct_perdida").desc_nulls_last(), "projeto", "ano", "mes"))
+
+
 def wind_violations_by_plant(fato_geracao, dim_spe) -> DataFrame:
     """Per plant with readings: readings, negative generation and out-of-range wind."""
     rows = fato_geracao.join(dim_spe.select("id_spe", "ceg"), F.col("fk_spe") == F.col("id_spe"))

@@ -159,3 +159,27 @@ WHERE NOT EXISTS (SELECT 1 FROM feed_files x WHERE x.feed = f.feed AND x.ano_mes
 LOADED_DETAIL_SQL = f"SELECT {_DETAIL_COLS} FROM ({DETAIL_LOADED})"
 
 LOADED_COMPLEXES_SQL = f"SELECT {_COMPLEX_COLS} FROM ({COMPLEXES_LOADED})"
+
+LATEST_PLANT_READINGS_SQL = f"""WITH files AS (SELECT arquivo, max(chegada) AS chegada FROM feed_files GROUP BY arquivo),
+valid AS (
+  SELECT nullif(regexp_extract(ceg, '[0-9]{{6}}-[0-9]'), '') AS code, din_instante, id_subsistema, id_estado, nom_conjuntousina,
+    ceg, coalesce(val_ventoverificado, 0) AS wind, flg_dadoventoinvalido, coalesce(val_geracaoestimada, 0) AS estimated,
+    coalesce(val_geracaoverificada, 0) AS measured, arquivo, chegada
+  FROM ({DETAIL_LOADED}) LEFT JOIN files USING (arquivo) WHERE flg_dadoventoinvalido = 0)
+SELECT * EXCLUDE (chegada) FROM valid WHERE code IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY code, din_instante ORDER BY chegada DESC NULLS LAST, arquivo DESC, measured DESC,
+  estimated DESC, wind DESC, ceg DESC NULLS LAST, nom_conjuntousina DESC NULLS LAST, id_subsistema DESC NULLS LAST,
+  id_estado DESC NULLS LAST) = 1"""
+
+
+def _late_by_month(feed: str, source: str, columns: str) -> str:
+    late = ("coalesce(nullif(replace(regexp_extract(arquivo, '[0-9]{4}_[0-9]{2}'), '_', '-'), '')"
+            " > strftime(din_instante, '%Y-%m'), false)")
+    return f"""SELECT '{feed}' AS feed, strftime(din_instante, '%Y-%m') AS ano_mes, sum(n)::BIGINT AS n_rows,
+  sum(n_late)::BIGINT AS n_late, count(*) FILTER (WHERE n_late = n) AS n_changes
+FROM (SELECT {columns}, count(*) AS n, count(*) FILTER (WHERE {late}) AS n_late FROM ({source}) GROUP BY ALL)
+GROUP BY ALL"""
+
+
+LATE_ROWS_BY_MONTH_SQL = "\nUNION ALL\n".join([
+    _late_by_month("detail", DETAIL_LOADED, _DETAIL_COLS), _late_by_month("complexes", COMPLEXES_LOADED, _COMPLEX_COLS)])

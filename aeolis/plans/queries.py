@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeolis.functions import extract_code, file_month_label, fold_name, parse_instant
-from aeolis.operators import cleaning, joins, quality, replay, reports, scoping
-from aeolis.plans import pipeline
+from aeolis.operators import cleaning, episodes, joins, name_search, power_curve, quality, replay, reports, scoping, versions
+from aeolis.plans import pipeline, publishing
 from aeolis.plans.workspace import Workspace
 from aeolis.sources import feeds, months, tables
 from aeolis.sources.feeds import INSTANT, SOURCE_FILE
@@ -78,7 +78,7 @@ def match_complex_names(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_rows_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feed and landed file, rows whose reading month is not the file's month."""
     def late(df, feed):
-        file_month = F.regexp_extract(SOURCE_FILE, r"([0-9]{4}_[0-9]{2})", 1)
+        file_month = F.regexp_extract(SOURCE_FILE, versions.FILE_MONTH, 1)
         return df.groupBy(SOURCE_FILE).agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if(F.coalesce(file_month_label(INSTANT) != file_month, F.lit(True))).alias("n_late"),
@@ -87,6 +87,32 @@ def late_rows_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
                                late(feeds.load_complexes(spark, base_dir, keep_source=True), "complexes")])
 
 
+def late_rows_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed and reading month, rows that arrived in a later month's file and how many of them are real changes."""
+    return cleaning.union_all([
+        versions.late_rows_by_month(feeds.load_detail(spark, base_dir, keep_source=True), "detail"),
+        versions.late_rows_by_month(feeds.load_complexes(spark, base_dir, keep_source=True), "complexes")])
+
+
+def latest_plant_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid plant readings, only the version from the file landed last, so that restated ones count once."""
+    latest = versions.latest_plant_readings(feeds.load_detail(spark, base_dir, keep_source=True),
+                                            feeds.load_raw(spark, base_dir, "feed_files"))
+    return latest.select("code", INSTANT, *[c for c in DETAIL_COLUMNS if c != INSTANT], SOURCE_FILE)
+
+
+def power_curve_by_plant(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean generation of every plant at each wind speed, over half hours known to be free of curtailment."""
+    return power_curve.power_curve_by_plant(feeds.load_detail(spark, base_dir, keep_source=True),
+                                            feeds.load_complexes(spark, base_dir))
+
+
+def suggest_complex_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most similar name of the per-complex feed for complexes that only the per-plant feed names."""
+    return name_search.suggest_complex_matches(feeds.load_raw(spark, base_dir, "plant_readings"),
+                                               feeds.load_raw(spark, base_dir, "complex_readings"))
+
+
 def cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows in, repeats, invalid-wind rows and rows out of each feed's cleaning."""
     return _ws(spark, base_dir).cleaning_reports()
@@ -323,6 +349,25 @@ def restriction_by_project(spark: SparkSession, base_dir: str, project: str = "V
                                        dim_spe=wh["dim_spe"], project=project)
 
 
+def curtailment_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Consecutive curtailed half hours joined into episodes per complex and reason."""
+    wh = _wh(spark, base_dir)
+    return episodes.curtailment_episodes(wh["facto_restricao_conjunto"], wh["dim_conjunto"], wh["dim_tempo"])
+
+
+def curtailment_share_by_project_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lost energy as a percent of reference generation per project and month, the hardest hit first."""
+    wh = _wh(spark, base_dir)
+    return reports.curtailment_share_by_project_month(wh["facto_restricao_conjunto"], wh["dim_spe"], wh["dim_tempo"])
+
+
+def publish_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish every project's reports as stored JSON documents, and read their lines back."""
+    folder = scratch_folder(spark, "published")
+    publishing.publish_reports(_wh(spark, base_dir), folder)
+    return publishing.read_published(spark, folder)
+
+
 def monthly_generation_all_projects(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = _wh(spark, base_dir)
     return reports.monthly_generation_all_projects(wh["fato_geracao_spe"], wh["dim_spe"], wh["dim_tempo"])

@@ -31,6 +31,8 @@ CASES = {
     "conflicting_plant_readings": (q.conflicting_plant_readings, feed_sql.CONFLICTING_PLANT_READINGS_SQL),
     "registry_plants_without_readings": (q.registry_plants_without_readings,
                                          feed_sql.REGISTRY_WITHOUT_READINGS_SQL),
+    "latest_plant_readings": (q.latest_plant_readings, feed_sql.LATEST_PLANT_READINGS_SQL),
+    "late_rows_by_month": (q.late_rows_by_month, feed_sql.LATE_ROWS_BY_MONTH_SQL),
     "missing_months": (q.missing_months, feed_sql.MISSING_MONTHS_SQL),
 }
 

@@ -14,7 +14,7 @@ from aeolis.operators.cleaning import clean_feed
 from aeolis.plans import pipeline, queries
 from aeolis.plans.pipeline import Layout
 from aeolis.sources.feeds import COMPLEX_FIELDS, DETAIL_FIELDS, as_readings, load_complexes, load_detail
-from aeolis.sources.landing import consolidate
+from aeolis.sources.landing import consolidate, headers_of, list_files
 from aeolis.sources.tables import read_registry_csv
 from aeolis.streaming.ingest import ingest_landed_files, read_ingested
 
@@ -54,6 +54,35 @@ def test_quoted_text_comes_back_unchanged(spark, scratch):
     assert tuple(read_registry_csv(spark, os.path.join(scratch, "registry.txt")).first()) == ("ABC", 'say "hi"', "000123-4")
 
 
+def test_line_breaks_and_rows_cut_short_lose_nothing(spark, scratch):
+    text = 'a; "b"\n\nsecond \\ line;;;;;;;;;\\'
+    quoted = '"' + text.replace('"', '""') + '"'
+    _land(scratch, "complexes_2025_10.csv", _line("FULL", quoted), "CUT;BA;2025-10-01 00:00:00;1.5", _line("FULL", quoted),
+          '"CU""T";"B\nA";2025-10-01 00:00:00')
+    rows = consolidate(spark, scratch, COMPLEX_FIELDS, keep_source=True)
+    assert sorted((r.nom_usina, r.nom_estado, r.val_geracaolimitada, r.dsc_restricao) for r in rows.collect()) == [
+        ('CU"T', "B\nA", None, None), ("CUT", "BA", 1.5, None), ("FULL", None, None, text), ("FULL", None, None, text)]
+    assert rows.count() == 4 and {r.arquivo for r in rows.select("arquivo").collect()} == {"complexes_2025_10.csv"}
+
+
+@pytest.mark.parametrize("extra", [";more", ";", ";;x"])
+def test_surplus_fields_fail_the_job(spark, scratch, extra):
+    _land(scratch, "complexes_2025_10.csv", _line("A"), _line("B") + extra)
+    with pytest.raises(PySparkException, match="more fields than the header after B"):
+        consolidate(spark, scratch, COMPLEX_FIELDS).select("nom_estado").collect()
+
+
+def test_parts_of_a_landed_folder_share_one_header(spark, scratch):
+    for i, name in enumerate(["complexes_2025_10.csv", "complexes_2025_11.csv"]):
+        os.makedirs(os.path.join(scratch, name))
+        for part in range(3):
+            _land(os.path.join(scratch, name), f"part-{part}.csv", _line(f"{i}{part}"))
+    paths = list_files(spark, scratch)
+    assert set(headers_of(spark, paths)) == set(paths) and len(paths) == 6
+    counts = consolidate(spark, scratch, COMPLEX_FIELDS, keep_source=True).groupBy("arquivo").count().collect()
+    assert sorted(map(tuple, counts)) == [("complexes_2025_10.csv", 3), ("complexes_2025_11.csv", 3)]
+
+
 def test_replaced_tables_are_read_anew(spark, small_dir, scratch):
     base = os.path.join(scratch, "tables")
     os.makedirs(base)
