@@ -35,8 +35,8 @@ def contaminated(docs: DataFrame, items: DataFrame, words: int = 5, share: float
                  text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Pairs of a document and an item it holds: both ids and ``containment``.
 
-    Words are runs of letters and digits, compared in lower case. Items of fewer than
-    ``words`` words have no shingle and match nothing, nor do null texts. Rows that
+    Words are runs of letters and digits, compared in lower case. An item of fewer than
+    ``words`` words is one shingle as a whole; items without a word and null texts match nothing. Rows that
     repeat an id count as one document or item of all their shingles' pairs. Rows
     without an id are passed over. Only the named columns are read.
     """
@@ -44,8 +44,15 @@ def contaminated(docs: DataFrame, items: DataFrame, words: int = 5, share: float
     wanted = stored(
         items.where(F.col(item_id_col).isNotNull())
         .select(F.col(item_id_col).alias("item"), _words(F.col(item_text_col)).alias("tokens"))
-        .select("item", F.array_distinct(_shingles(words, lambda *w: F.concat_ws(" ", *w))).alias("shingles"))
-        .where(F.size("shingles") > 0), "benchmark-shingles")
+        .where(F.size("tokens") > 0)
+        .select("item", F.least(F.size("tokens"), F.lit(words)).alias("words"), F.when(F.size("tokens") < words, F.array(
+            F.array_join("tokens", " "))).otherwise(F.array_distinct(_shingles(words, lambda *w: F.concat_ws(" ", *w)))).alias("shingles")),
+        "benchmark-shingles")
+    sizes = [r.words for r in wanted.select("words").distinct().orderBy("words").collect()]  # at most ``words`` of them
+
+    def all_shingles(join) -> Column:
+        return F.concat(*[_shingles(size, join) for size in sizes or [words]])
+
 
     n = F.size("shingles")
     largest = F.pow(F.lit(2), F.floor(F.log2(n)) + 1).cast("int") - 1
@@ -54,12 +61,12 @@ def contaminated(docs: DataFrame, items: DataFrame, words: int = 5, share: float
     sketches = stored(wanted.select("item", F.explode(F.slice(hashes, 1, missed + 1)).alias("hash")), "benchmark-sketches")
 
     probes = (texts.select("doc", _words(F.col("text")).alias("tokens"))
-              .select("doc", F.explode(_shingles(words, lambda *w: F.xxhash64(F.concat_ws(" ", *w)))).alias("hash")))
+              .select("doc", F.explode(all_shingles(lambda *w: F.xxhash64(F.concat_ws(" ", *w)))).alias("hash")))
     pairs = stored(probes.join(bounded_broadcast(sketches, sketches.count(), BROADCAST_ROWS), "hash")
                    .select("doc", "item").distinct(), "benchmark-candidates")
 
     held = (texts.join(pairs, "doc").select("doc", "item", _words(F.col("text")).alias("tokens"))
-            .select("doc", "item", _shingles(words, lambda *w: F.concat_ws(" ", *w)).alias("held")))
+            .select("doc", "item", all_shingles(lambda *w: F.concat_ws(" ", *w)).alias("held")))
     containment = F.size(F.array_intersect("shingles", "held")) / F.size("shingles")
     return (held.join(wanted, "item").select("doc", "item", containment.alias("containment"))
             .where(F.col("containment") >= share - 1e-9)

@@ -9,7 +9,9 @@ each block. With the lengths, any range of ids is decoded without expanding the
 
 from __future__ import annotations
 
+import functools
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,20 +24,23 @@ from tokenizers import Tokenizer
 from aeolis.llm.repair import compress, expand, expand_range, expansion_lengths, pack, unpack
 
 #: Characters that are split into words, and words that are kept encoded, at a time.
-CHARS, CACHED_WORDS = 1 << 20, 300_000
+CHARS, CACHED_WORDS = 1 << 20, 600_000
 _MARKS = b".,;:!?"
 
 
 class Encoder:
     """Encodes texts to little-endian 32-bit ids.
 
-    With ``apart``, for tokenizers that drop white space, ignore case and never join a letter
-    with white space or punctuation, each distinct word is encoded once and remembered.
+    With ``apart``, for tokenizers that drop white space, ignore case, never join a letter
+    with white space or punctuation and hand a word of ASCII letters to their model in lower case, each distinct word is
+    encoded once and remembered. A text that may
+    hold a special token, whose case matters, is encoded as it is.
     """
 
     def __init__(self, definition: str, apart: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer, self.apart = Tokenizer.from_str(definition), apart
+        self.specials = {token.content[:2] for token in self.tokenizer.get_added_tokens_decoder().values()}
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
@@ -54,7 +59,10 @@ class Encoder:
                 parted[word] = core
         new = set(words).difference(parted).union(parted.values(), {w[len(c):] for w, c in parted.items()})
         new = [(w, w.decode("utf-8", "surrogatepass")) for w in new.difference(self.known)]
-        letters = [x for x in new if x[1].isalpha()]
+        for word, text in new:
+            if word.isalpha():  # ASCII letters only
+                self.known[word] = array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
+        letters = [x for x in new if x[1].isalpha() and not x[0].isalpha()]
         for at in range(0, len(letters), 200):
             some = letters[at:at + 200]
             ids = self._ids(" ".join(text for _, text in some))
@@ -75,7 +83,8 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.apart:
             return [self._ids(t).tobytes() for t in texts]
-        split = [t.encode("utf-8", "surrogatepass").lower().split() for t in texts]
+        whole = {i: self._ids(t).tobytes() for i, t in enumerate(texts) if any(mark in t for mark in self.specials)}
+        split = [[] if i in whole else t.encode("utf-8", "surrogatepass").lower().split() for i, t in enumerate(texts)]
         words = set().union(*split)
         new = words.difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS // 2:  # words in use come back from the older half
@@ -85,7 +94,13 @@ class Encoder:
         new -= again
         if new:
             self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        return [whole[i] if i in whole else b"".join(map(self.known.__getitem__, words)) for i, words in enumerate(split)]
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(definition: str, apart: bool) -> Encoder:
+    """The same encoder for all tasks of a Python worker, which keeps the words it knows."""
+    return Encoder(definition, apart)
 
 
 def _groups(docs: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -101,15 +116,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     ``tokenizer`` is the path of a ``tokenizers`` file on the machine that starts the
     job. Each document ends with ``end_id``; a null text counts as empty. Null ids come
     first, rows that repeat an id stand together, and an empty table gives an empty folder's tables.
-    ``words_apart`` promises that the tokenizer drops white space, ignores case and never joins
-    a letter with white space or punctuation, which saves most of the work.
+    ``words_apart`` promises that the tokenizer treats words as ``Encoder`` says, which saves most of the work.
     """
     definition = docs.sparkSession.sparkContext.broadcast(open(tokenizer, encoding="utf-8").read())
     id_type = docs.schema[id_col].dataType.simpleString()
     end = np.array([end_id], "<u4").tobytes()
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterable[pd.DataFrame]:
-        encoder, part, block = Encoder(definition.value, words_apart), TaskContext.get().partitionId(), 0
+        encoder, part, block = _encoder(definition.value, words_apart), TaskContext.get().partitionId(), 0
         ids, docs_in, held = [], [], 0
 
         def packed() -> pd.DataFrame:

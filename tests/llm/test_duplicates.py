@@ -95,15 +95,23 @@ def test_benchmark_items_match_exact_containment(spark):
         for _ in range(i // 12):
             item[chance.randrange(len(item))] = "changed"
         docs[i] = words(50) + item + words(300)
-    shingles = lambda w: {tuple(w[k:k + 5]) for k in range(len(w) - 4)}
-    expected = {(d, i) for d, text in docs.items() for i, item in items.items()
-                if shingles(item) and len(shingles(item) & shingles(text)) >= 0.8 * len(shingles(item))}
+    shingles = lambda w, n: {tuple(w[k:k + n]) for k in range(len(w) - n + 1)}
+    expected = {(d, i) for d, text in docs.items() for i, item in items.items() for n in [min(5, len(item))]
+                if len(shingles(item, n) & shingles(text, n)) >= 0.8 * len(shingles(item, n))}
     table = lambda rows, name: spark.createDataFrame([(k, " ".join(v)) for k, v in rows.items()] + [(None, "x"), (99, None)],
                                                      f"{name} long, text string")
     found = decontamination.contaminated(table(docs, "doc_id"), table(items, "item_id"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and 20 < len(expected) < 60
 
 
+def test_short_items_leak_as_a_whole(spark):
+    docs = spark.createDataFrame([(1, "So: Paris is BIG, they say"), (2, "Paris, which is big"), (3, "yes"), (4, ""), (5, None)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Paris is big?"), (2, "Yes!"), (3, "..."), (4, "Paris is big they say so")], "item_id long, text string")
+    found = decontamination.contaminated(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.containment) for r in found} == {(1, 1, 1.0), (3, 2, 1.0)}
+
+
 def _fingerprint(text: str | None) -> int:
     words = WORD.findall((text or "").translate(LOWER))
     runs = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []

@@ -139,6 +139,15 @@ def test_quality_follows_labels_and_small_sites_shrink(spark, odd_docs, no_docs)
     assert quality.site_quality(odd_docs, blank, host_col="source", path_col="lang").count() == len(ODD_TEXTS)
 
 
+def test_special_tokens_are_encoded_as_the_library_does(tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER)
+    texts = ["before <|ENDOFTEXT|> after", "before <|endoftext|> after", "<| Plain", "ÉCOLE école Ecole's", "NAÏVE, x<|endoftext|>y"]
+    definition = open(path, encoding="utf-8").read()
+    plain = token_files.Tokenizer.from_str(definition)
+    found = token_files.Encoder(definition, apart=True).encode(texts)
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_pipeline_stages_keep_the_columns_and_drop_copies(spark):
     docs = jobs.read_table(spark, DATA, "documents")
     for _, stage in corpus_pipeline.STAGES[:4]:
