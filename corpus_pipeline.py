@@ -7,6 +7,7 @@ step before it kept. All but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +17,15 @@ from aeolis.sources.storage import stored
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``_row``, stored so that each row has the same number whenever it is read."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    """``docs`` with a unique ``_row`` that stays the same whenever they are read.
+
+    Rows of files are told apart by their file (a hash of its path) and place in it, so a stage can work on narrow rows
+    and find the texts again without a copy of its own. Documents that do not come from files are stored first.
+    """
+    try:
+        return docs.withColumn("_row", F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")))
+    except AnalysisException:
+        return _numbered(stored(docs, "numbered-documents"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -35,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     rows = _numbered(docs)
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
     groups = simhash.near_duplicates(rows.select(key.alias("_key"), "text"), id_col="_key")
-    first = groups.where("_key = component_id").select("_key._row")
+    first = stored(groups.where("_key = component_id").select("_key._row"), "first-of-group")
     return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
@@ -48,9 +56,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of the words."""
-    sized = docs.withColumn("mixed_words", word_count(F.col("text")))
-    return mixing.emitted(mixing.mixed_sources(sized, size_col="mixed_words")).select(*docs.columns)
+    """Repeat or leave out documents so that each source has its share of the words.
+
+    Only sizes are sorted and summed up; each text is moved once, when its number of copies is known.
+    """
+    rows = _numbered(docs)
+    sizes = stored(rows.select("_row", "doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
+    copies = stored(mixing.mixed_sources(sizes).where("copies > 0").select("_row", "copies"), "copies")
+    return mixing.emitted(rows.join(copies, "_row")).select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
