@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -40,9 +41,45 @@ def test_personal_data_spans(spark):
                      2: [], 3: []}
 
 
+PLAIN = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda v, d: True),
+    "ip": (r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", lambda v, d: all(int(x) <= 255 for x in v.split("."))),
+    "card": (r"[0-9](?:[ -]?[0-9])+", lambda v, d: 16 <= len(d) <= 19 and sum(
+        sum(divmod(int(x) * (1 + i % 2), 10)) for i, x in enumerate(reversed(d))) % 10 == 0),
+    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v, d: 8 <= len(d) <= 15),
+}
+
+
+def test_base_spans_equal_plain_matching(spark, ragged_docs, no_docs):
+    chance = random.Random(4)
+    pieces = ["4111 1111 1111 1111", "4111-1111-1111-1112", "10.0.0.1", "1.2.3.4.5", "300.1.1.1", "a.b@c.org", "@x.y", "+49 (30) 123-4567",
+              "+1", "12 34 56", "é", " ", ", ", "a", "7", "x@y", "5500000000000004"]
+    texts = ["".join(chance.choice(pieces) for _ in range(chance.randrange(40))) for _ in range(300)] + ["a@b.co 10.1.1.1 " * 15_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in personal_data.personal_data(docs).collect():
+        text = texts[row.doc_id]
+        expected = [(k, m.start(), m.end()) for k, (form, valid) in enumerate(PLAIN.values()) for m in re.finditer(form, text)
+                    if valid(m.group(), re.sub("[^0-9]", "", m.group()))]
+        assert [(s.kind, s.start, s.end) for s in row.spans if s.base] == expected
+    assert personal_data.personal_data(no_docs).collect() == []
+    assert personal_data.personal_data(ragged_docs).count() == ragged_docs.count()
+
+
+def test_classifier_adds_values_in_other_forms(spark):
+    real = ["call (743) 555-3824 now", "ring 212-555-0187 today", "write to jane.doe [at] example [dot] org please", "card 3782 822463 10005 on file"]
+    other = ["order 1234 5678 9012 34 shipped", "part 12 345.6789 fits", "number 1111 222222 33333 of many"]  # all made up
+    docs = spark.createDataFrame(list(enumerate([*real, *other])), "doc_id long, text string")
+    found = {r.doc_id: [(personal_data.KINDS[s.kind], r.text[s.start:s.end]) for s in r.spans]
+             for r in personal_data.personal_data(docs).join(docs, "doc_id").collect()}
+    assert found == {0: [("phone", "(743) 555-3824")], 1: [("phone", "212-555-0187")], 2: [("email", "jane.doe [at] example [dot] org")],
+                     3: [("card", "3782 822463 10005")], 4: [], 5: [], 6: []}
+
+
 def test_reliable_labelers_are_told_from_noise():
     real = personal_data.estimate_reliabilities({(True, True, True): 90, (True, True, False): 60, (False, False, True): 70, (False, False, False): 80})
     assert real[True, True, False] > 0.9 and real[False, False, True] < 0.1
+    silent = personal_data.estimate_reliabilities({(True, True, None): 8, (True, None, None): 5, (False, False, None): 6})
+    assert silent[True, None, None] > 0.5 > silent[False, False, None]
 
 
 def test_languages_of_held_out_documents(spark):
