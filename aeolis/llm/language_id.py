@@ -28,6 +28,8 @@ DIGITS, SPELLED = 16, 255
 _SHIFTS = np.arange(16, -1, -4, dtype=np.uint32)
 #: Symbols parsed in one go. A long text is parsed in blocks, each from the start of a phrase.
 BLOCK = 512
+#: Pieces that a long text to learn from is taken in.
+PIECES = 16
 
 
 def _points(text: str) -> np.ndarray:
@@ -75,7 +77,7 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, texts: dict[str, list[str]], letters: int) -> "LanguageModel":
-        """From up to ``letters`` symbols of each language's texts, an equal share of each text."""
+        """From up to ``letters`` symbols of each language's texts, an equal share of each, taken from all over the text."""
         points, counts = np.unique(np.concatenate([_points(" ".join(t)) for t in texts.values()] or [np.zeros(0, np.uint32)]),
                                    return_counts=True)
         is_letter = np.array([unicodedata.category(chr(p))[0] == "L" for p in points], bool)
@@ -86,7 +88,7 @@ class LanguageModel:
         tables, starts, longest, offset = [], [], 2, 0
         for language in sorted(texts):
             share = max(1, letters // max(1, len(texts[language])))
-            own = np.concatenate([_symbols(t, symbols)[:share] for t in texts[language]])[:letters]
+            own = np.concatenate([_spread(_symbols(t, symbols), share) for t in texts[language]])[:letters]
             moves = suffix_automaton(own.tolist(), width)
             longest = max(longest, len(own))
             root = np.where(moves[0] < 0, 0, moves[0])
@@ -136,6 +138,15 @@ class LanguageModel:
                 np.where(lettered, score, 0.0).tolist())
 
 
+def _spread(coded: np.ndarray, share: int) -> np.ndarray:
+    """``share`` symbols in up to ``PIECES`` equal pieces from all over a text, or the whole of a shorter one."""
+    size = -(-share // PIECES)
+    if len(coded) <= share:
+        return coded
+    starts = np.linspace(0, len(coded) - size, -(-share // size)).astype(int)
+    return np.concatenate([coded[start:start + size] for start in starts])[:share]
+
+
 def _symbols(text: str, symbols: np.ndarray) -> np.ndarray:
     """The text as symbols: one or five for each letter, and one 0 for all that stands between letters."""
     points = _points(text)
@@ -154,6 +165,14 @@ def _symbols(text: str, symbols: np.ndarray) -> np.ndarray:
     return coded
 
 
+def _pieces(text: Column, most: int) -> Column:
+    """A text of at most ``most`` characters as it is, and ``PIECES`` equal pieces from all over a longer one."""
+    room, size = F.char_length(text) - most // PIECES, most // PIECES
+    piece = lambda i: F.substring(text, (i * room / (PIECES - 1)).cast("int") + 1, F.lit(size))
+    return F.when(F.char_length(text) <= most, text).otherwise(
+        F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), piece), " "))
+
+
 def fit_languages(docs: DataFrame, docs_per_language: int = 64, letters: int = 1 << 15, id_col: str = "doc_id",
                   text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn every language that ``lang_col`` names from a bounded sample of its documents.
@@ -168,7 +187,7 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 64, letters: int = 1
               .withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= docs_per_language).select("lang", "id"))
     rows = (docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
             .join(F.broadcast(sample), ["id", "lang"]).where(F.col("text").isNotNull())
-            .select("lang", "id", F.substring("text", 1, 2 * letters).alias("text")).collect())
+            .select("lang", "id", _pieces(F.col("text"), 2 * letters).alias("text")).collect())
     texts: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.id)):
         texts.setdefault(row.lang, []).append(row.text)

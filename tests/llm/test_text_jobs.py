@@ -96,6 +96,13 @@ def test_texts_without_letters_have_no_language(odd_docs, no_docs):
     assert {r.lang_pred for r in language_id.predict_language(odd_docs, nothing).collect()} == {language_id.UNKNOWN}
 
 
+def test_long_texts_teach_with_all_their_parts(spark):
+    junk, told = "zzxxqq " * 3000, "some plain words on a hill "
+    docs = spark.createDataFrame([(1, junk + told * 800, "a"), (2, junk + "outras palavras simples " * 800, "b")], "doc_id long, text string, lang string")
+    model = language_id.fit_languages(docs, letters=2000)
+    assert model.predict(["plain words on some hill", "palavras outras simples"])[0] == ["a", "b"]
+
+
 def test_only_letters_give_a_language():
     model = language_id.LanguageModel.fit({"a": ["some plain words"], "b": ["other words"]}, 100)
     without = ["\U0001F600\U0001F680", "\u2764\uFE0F", "\u0301 12", "", None]
