@@ -104,3 +104,10 @@ def test_held_out_documents_are_scored_by_others(spark, small_dir):
     held, learned = ([r for r in rows if r.held_out is x] for x in (True, False))
     assert len(held) > 0 and {r.train_tokens for r in rows} == {sum(r.n_tokens for r in learned)}
     assert all(r.n_known == r.n_tokens for r in learned)
+
+
+def test_every_block_is_learned_from(spark):
+    text = np.array([1, 2, 3, 1, 2, 3, 1, 2, 3], "<u2").tobytes()
+    encoded = spark.createDataFrame([(True, bytearray(text))], "learns boolean, ids binary")
+    model, _ = scoring.train(encoded, 10)  # a single block, whichever round it falls to
+    assert not np.array_equal(model.flat(), attention.Parameters.initial().flat())
