@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aeolis.functions.names import with_name_key
 from aeolis.operators import cleaning, joins, modelling, scoping
 from aeolis.plans import queries
+from aeolis.sources.feeds import SCAN_BYTES, read_table
 from aeolis.sources.storage import storage_root
 from tests.fixtures import complexes_df, detail_df, registry_df
 from tests.helpers import assert_same_rows
@@ -103,3 +104,23 @@ def test_plants_under_two_complexes_are_listed(spark):
 def test_registry_plants_without_readings(spark):
     silent = scoping.registry_without_readings(registry_df(spark), detail_df(spark))
     assert [r.ceg for r in silent.collect()] == ["000004-4"]
+
+
+def test_tasks_read_a_bounded_part_of_a_feed(spark, scratch):
+    setting = "spark.sql.files.maxPartitionBytes"
+    spark.range(10).write.parquet(f"{scratch}/feed")
+    spark.conf.unset(setting)
+    try:
+        read_table(spark, f"{scratch}/feed")
+        assert spark.conf.get(setting) == f"{SCAN_BYTES}b"
+        spark.conf.set(setting, "1000000b")  # a size that the session names stays
+        read_table(spark, f"{scratch}/feed")
+        assert spark.conf.get(setting) == "1000000b"
+    finally:
+        spark.conf.unset(setting)
+
+
+def test_names_are_folded_once_for_each_spelling(spark):
+    scoped = scoping.scope_detail(detail_df(spark), registry_df(spark))
+    plan = scoping.scoped_name_keys(scoped)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[nom_conjuntousina#\d+\]", plan)
