@@ -436,9 +436,8 @@ def monthly_generation_from_tables(spark: SparkSession, base_dir: str, project:
     any stored pipeline layer: useful as a one-shot job and as a cross-check of the
     stored pipeline.
     """
-    detail = cleaning.clean_feed(feeds.load_detail(spark, base_dir))
     complexes = cleaning.clean_feed(feeds.load_complexes(spark, base_dir))
-    scoped = (scoping.scope_detail(detail, feeds.load_registry(spark, base_dir))
+    scoped = (pipeline.scoped_readings(feeds.load_detail(spark, base_dir), feeds.load_registry(spark, base_dir))
               .where(F.col("projeto") == F.upper(F.lit(project))))
     mine = joins.attach_complex_readings(scoped, complexes)
     return (mine.groupBy(F.year(INSTANT).alias("ano"), F.month(INSTANT).alias("mes"))

@@ -5,14 +5,16 @@ from __future__ import annotations
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from aeolis.functions.names import with_name_key
 from aeolis.operators import cleaning, joins, modelling, scoping
-from aeolis.plans import queries
-from aeolis.sources.feeds import SCAN_BYTES, read_table
+from aeolis.plans import pipeline, queries
+from aeolis.plans.workspace import Workspace
+from aeolis.sources.feeds import COMPLEX_FIELDS, DETAIL_FIELDS, REGISTRY_FIELDS, SCAN_BYTES, read_table, struct_of
 from aeolis.sources.storage import storage_root
-from tests.fixtures import complexes_df, detail_df, registry_df
+from tests.fixtures import COMPLEXES, DETAIL, REGISTRY, complexes_df, detail_df, registry_df
 from tests.helpers import assert_same_rows
 
 
@@ -124,3 +126,27 @@ def test_names_are_folded_once_for_each_spelling(spark):
     scoped = scoping.scope_detail(detail_df(spark), registry_df(spark))
     plan = scoping.scoped_name_keys(scoped)._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Aggregate \[nom_conjuntousina#\d+\]", plan)
+
+
+def test_only_readings_of_registry_plants_are_compared_for_repeats(spark):
+    scoped = pipeline.scoped_readings(detail_df(spark), registry_df(spark))
+    cleaned_first = scoping.scope_detail(cleaning.clean_feed(detail_df(spark)), registry_df(spark))
+    assert_same_rows(scoped.collect(), cleaned_first.collect())
+    plan = scoped._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join")  # an upper line reads the lower ones
+
+
+def test_scoped_feeds_are_stored_without_the_cleaned_feeds_of_all_plants(spark, scratch):
+    tables = {"plant_readings": (DETAIL, DETAIL_FIELDS), "complex_readings": (COMPLEXES, COMPLEX_FIELDS), "plant_registry": (REGISTRY, REGISTRY_FIELDS)}
+    for name, (rows, fields) in tables.items():
+        spark.createDataFrame(rows, struct_of(fields)).write.parquet(f"{scratch}/{name}.parquet")
+    ws = Workspace(spark, f"{scratch}", f"{scratch}/stored")
+    assert [df.count() for df in ws.scoped()] == [7, 6]
+    assert not os.path.exists(ws.layout.detail_clean)
+    assert [df.count() for df in ws.cleaned()] == [9, 7]
+
+
+def test_an_unreadable_time_of_another_plant_fails_scoping(spark):
+    other = ("S", "RS", "Conj. Outro", "EOL.RS.999999-9.01", "not a time", 5.0, 0.0, 1.0, 1.0)  # made up for the test
+    with pytest.raises(Exception, match="unreadable reading time"):
+        pipeline.scoped_readings(detail_df(spark, [*DETAIL, other]), registry_df(spark)).collect()
