@@ -58,6 +58,17 @@ def test_file_report_counts_copies_before_ordering_files(spark):
     assert _merged_before_shuffles(cleaning.cleaning_report_by_file(detail_df(spark).withColumn("arquivo", F.lit("a")), "detail"))
 
 
+def test_file_report_shuffles_the_feed_once(spark):
+    report = cleaning.cleaning_report_by_file(detail_df(spark).withColumn("arquivo", F.lit("a")), "detail")
+    assert len([keys for keys in _exchanges(report) if "din_instante" in keys]) == 1
+
+
+def test_file_report_counts_rows_without_a_file_first(spark):
+    row = detail_df(spark).limit(1)
+    feed = row.withColumn("arquivo", F.lit("a")).unionByName(row.withColumn("arquivo", F.lit(None).cast("string")))
+    assert_same_rows(cleaning.cleaning_report_by_file(feed, "detail").collect(), [("detail", None, 1, 0, 0), ("detail", "a", 1, 1, 0)])
+
+
 def test_cleaning_merges_copies_before_the_shuffle(spark):
     assert _merged_before_shuffles(cleaning.clean_feed(detail_df(spark)))
     assert _merged_before_shuffles(cleaning.clean_feed(complexes_df(spark)))
