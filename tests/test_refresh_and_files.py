@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import shutil
 import time
@@ -83,6 +84,15 @@ def test_parts_of_a_landed_folder_share_one_header(spark, scratch):
     assert sorted(map(tuple, counts)) == [("complexes_2025_10.csv", 3), ("complexes_2025_11.csv", 3)]
 
 
+def test_compressed_files_are_read(spark, scratch):
+    os.makedirs(os.path.join(scratch, "complexes_2025_10.csv"))
+    for name in ("complexes_2025_10.csv/part-0.csv.gz", "complexes_2025_11.csv.gz"):
+        with gzip.open(os.path.join(scratch, name), "wt", encoding="utf-8") as out:
+            out.write("\n".join([HEADER, _line("A"), ""]))
+    rows = consolidate(spark, scratch, COMPLEX_FIELDS, keep_source=True).select("nom_usina", "arquivo").collect()
+    assert sorted(map(tuple, rows)) == [("A", "complexes_2025_10.csv"), ("A", "complexes_2025_11.csv.gz")]
+
+
 def test_replaced_tables_are_read_anew(spark, small_dir, scratch):
     base = os.path.join(scratch, "tables")
     os.makedirs(base)
