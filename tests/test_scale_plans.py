@@ -12,7 +12,7 @@ from aeolis.functions.names import with_name_key
 from aeolis.operators import cleaning, joins, modelling, scoping
 from aeolis.plans import pipeline, queries
 from aeolis.plans.workspace import Workspace
-from aeolis.sources.feeds import COMPLEX_FIELDS, DETAIL_FIELDS, REGISTRY_FIELDS, SCAN_BYTES, read_table, struct_of
+from aeolis.sources.feeds import COMPLEX_FIELDS, DETAIL_FIELDS, REGISTRY_FIELDS, SCAN_BYTES, load_detail, read_table, struct_of
 from aeolis.sources.storage import storage_root
 from tests.fixtures import COMPLEXES, DETAIL, REGISTRY, complexes_df, detail_df, registry_df
 from tests.helpers import assert_same_rows
@@ -69,6 +69,17 @@ def test_file_report_counts_rows_without_a_file_first(spark):
     assert_same_rows(cleaning.cleaning_report_by_file(feed, "detail").collect(), [("detail", None, 1, 0, 0), ("detail", "a", 1, 1, 0)])
 
 
+def test_code_of_feed_scans_is_short_enough_to_compile(spark, scratch, capsys):
+    detail_df(spark).withColumn("din_instante", F.lit("2026-03-01 00:00:00")).write.parquet(f"{scratch}/plant_readings.parquet")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else code is made only while a query runs
+    try:
+        pipeline.scoped_readings(load_detail(spark, scratch), registry_df(spark)).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_cleaning_merges_copies_before_the_shuffle(spark):
     assert _merged_before_shuffles(cleaning.clean_feed(detail_df(spark)))
     assert _merged_before_shuffles(cleaning.clean_feed(complexes_df(spark)))
