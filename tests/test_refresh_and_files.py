@@ -15,7 +15,7 @@ from aeolis.operators.cleaning import clean_feed
 from aeolis.plans import pipeline, queries
 from aeolis.plans.pipeline import Layout
 from aeolis.sources.feeds import COMPLEX_FIELDS, DETAIL_FIELDS, as_readings, load_complexes, load_detail
-from aeolis.sources.landing import consolidate, headers_of, list_files
+from aeolis.sources.landing import consolidate, headers_of, landed_name, list_files
 from aeolis.sources.tables import read_registry_csv
 from aeolis.streaming.ingest import ingest_landed_files, read_ingested
 
@@ -84,6 +84,16 @@ def test_parts_of_a_landed_folder_share_one_header(spark, scratch):
     assert sorted(map(tuple, counts)) == [("complexes_2025_10.csv", 3), ("complexes_2025_11.csv", 3)]
 
 
+def test_naming_a_rows_file_needs_no_regular_expression(spark, capsys):
+    paths = {"a/detail_2025_10.csv/part-0.csv.gz": "detail_2025_10.csv", "file:/b.csv.d/detail_2025_11.csv": "detail_2025_11.csv",
+             "x/complexes_2025_10.csv.gz": "complexes_2025_10.csv.gz", "detail_2025_12.csv": "detail_2025_12.csv"}
+    named = spark.createDataFrame([(p,) for p in paths], "path string").select("path", landed_name("path"))
+    assert dict(map(tuple, named.collect())) == paths
+    capsys.readouterr()
+    named.explain()
+    assert "regexp" not in capsys.readouterr().out
+
+
 def test_compressed_files_are_read(spark, scratch):
     os.makedirs(os.path.join(scratch, "complexes_2025_10.csv"))
     for name in ("complexes_2025_10.csv/part-0.csv.gz", "complexes_2025_11.csv.gz"):
