@@ -2,14 +2,12 @@
 
 Each job is a Structured Streaming query with a checkpoint, run here with an
 ``availableNow`` trigger (take everything landed so far, then stop); the same
-queries run unchanged with a processing-time trigger. Exact repeats are dropped
-with streaming de-duplication, whose state remembers every distinct row seen,
-so a repeat arriving in a later file than its first copy is still dropped.
-That state grows with the distinct rows; on a cluster, point
-``spark.sql.streaming.stateStore.providerClass`` at the RocksDB provider so it
-lives on local disk rather than in executor memory.
-
-Aggregates are kept in complete mode and each micro-batch replaces the stored
+queries run unchanged with a processing-time trigger. Plant readings are compared
+with the stored table they are added to, so a repeat arriving in a later file than its
+first copy is dropped without holding every reading in memory. A replayed batch
+finds its rows stored already and adds only those that a stop left out.
+
+Totals are worked out anew and each micro-batch replaces their stored
 table, so a replayed batch after a restart neither loses nor double counts.
 """
 
@@ -21,11 +19,15 @@ from pyspark.sql.types import StructType
 
 from aeolis.functions import energy_mwh, extract_code, fold_name, time_key
 from aeolis.functions.measures import SLOT_HOURS
-from aeolis.operators.cleaning import fill_numeric_zero, keep_valid_flag
+from aeolis.operators.cleaning import fill_numeric_zero, keep_valid_flag, numeric_columns
 from aeolis.operators.scoping import checked_registry
 from aeolis.sources.feeds import COMPLEX_FIELDS, DETAIL_FIELDS, INSTANT, as_readings
 from aeolis.streaming.ingest import ANY_AGE
 
+#: Column of the stored cleaned readings: for each number, 1 where it was missing and became 0.
+MISSING = "_missing"
+_NEW = "_new"
+
 
 def reading_stream(spark: SparkSession, source_dir: str, schema: StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,18 +48,41 @@ def _replace_table(target_dir: str):
     return write
 
 
-def cleaned_detail_stream(stream: DataFrame) -> DataFrame:
-    """Per-plant readings cleaned as they arrive: same rows as batch cleaning."""
-    readings = as_readings(stream, DETAIL_FIELDS)
-    return fill_numeric_zero(keep_valid_flag(readings).dropDuplicates())
+def add_new_readings(readings: DataFrame, table: str) -> None:
+    """Append to the Parquet table those distinct ``readings`` that it does not hold; nulls compare equal.
+
+    Only stored readings of the same span of time are compared. Where the table holds some of them already, as after
+    a stop, the rest is added.
+    """
+    spark = readings.sparkSession
+    spark.createDataFrame([], readings.schema).write.mode("ignore").parquet(table)
+    held = spark.read.schema(readings.schema).parquet(table)
+    if not held.isEmpty():
+        span = readings.agg(F.min(INSTANT).cast("string"), F.max(INSTANT).cast("string")).first()
+        first, last = (F.lit(t).cast("timestamp_ntz") for t in span)
+        held = held.where(F.col(INSTANT).between(first, last) | F.col(INSTANT).isNull())
+    both = readings.withColumn(_NEW, F.lit(True)).unionByName(held.withColumn(_NEW, F.lit(False)))
+    new = both.groupBy(*readings.columns).agg(F.bool_and(_NEW).alias(_NEW)).where(_NEW).drop(_NEW)
+    new.write.mode("append").parquet(table)
 
 
 def clean_detail_stream(spark: SparkSession, source_dir: str, schema: StructType, target_dir: str,
                         checkpoint_dir: str) -> None:
-    """Append newly arrived, cleaned per-plant readings to the Parquet table ``target_dir``."""
-    cleaned = cleaned_detail_stream(reading_stream(spark, source_dir, schema))
-    _run(cleaned.writeStream.format("parquet").option("path", target_dir)
-         .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+    """Append newly arrived, cleaned per-plant readings to the Parquet table ``target_dir``; ``read_cleaned`` reads it.
+
+    Readings that differ only by a missing number against 0 both stay, as in batch cleaning, so the
+    table also tells which numbers were missing.
+    """
+    readings = keep_valid_flag(as_readings(reading_stream(spark, source_dir, schema), DETAIL_FIELDS))
+    missing = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in numeric_columns(readings)])
+    cleaned = fill_numeric_zero(readings.withColumn(MISSING, missing))
+    _run(cleaned.writeStream.foreachBatch(lambda batch, _: add_new_readings(batch, target_dir))
+         .option("checkpointLocation", checkpoint_dir))
+
+
+def read_cleaned(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The readings that ``clean_detail_stream`` has stored."""
+    return spark.read.parquet(target_dir).drop(MISSING)
 
 
 def monthly_generation_stream(spark: SparkSession, source_dir: str, schema: StructType,
