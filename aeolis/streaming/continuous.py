@@ -87,16 +87,23 @@ def read_cleaned(spark: SparkSession, target_dir: str) -> DataFrame:
 
 def monthly_generation_stream(spark: SparkSession, source_dir: str, schema: StructType,
                               registry: DataFrame, target_dir: str, checkpoint_dir: str) -> None:
-    """Keep per-project monthly generation of the scoped, cleaned readings in ``target_dir``."""
+    """Keep per-project monthly generation of the scoped, cleaned readings in ``target_dir``.
+
+    The distinct scoped readings are stored beside the query's own checkpoint, under ``checkpoint_dir``.
+    """
     lookup = checked_registry(registry)
     readings = keep_valid_flag(as_readings(reading_stream(spark, source_dir, schema), DETAIL_FIELDS))
-    scoped = (readings.withColumn("_code", extract_code("ceg")).join(lookup, "_code", "inner")
-              .drop("_code").dropDuplicates())
-    totals = fill_numeric_zero(scoped).groupBy(
-        "projeto", F.year(INSTANT).alias("ano"), F.month(INSTANT).alias("mes")).agg(
-        F.sum("val_geracaoverificada").alias("geracao_total_mw"))
-    _run(totals.writeStream.outputMode("complete").foreachBatch(_replace_table(target_dir))
-         .option("checkpointLocation", checkpoint_dir))
+    scoped = readings.withColumn("_code", extract_code("ceg")).join(lookup, "_code", "inner").drop("_code")
+    held = f"{checkpoint_dir}/readings"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        add_new_readings(batch, held)
+        totals = fill_numeric_zero(batch.sparkSession.read.schema(batch.schema).parquet(held)).groupBy(
+            "projeto", F.year(INSTANT).alias("ano"), F.month(INSTANT).alias("mes")).agg(
+            F.sum("val_geracaoverificada").alias("geracao_total_mw"))
+        _replace_table(target_dir)(totals, batch_id)
+
+    _run(scoped.writeStream.foreachBatch(update).option("checkpointLocation", f"{checkpoint_dir}/query"))
 
 
 def restriction_summary_stream(spark: SparkSession, source_dir: str, schema: StructType,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from aeolis.operators.cleaning import clean_feed
 from aeolis.sources.feeds import DETAIL_FIELDS, struct_of
 from aeolis.streaming import continuous
-from tests.fixtures import DETAIL, detail_df
+from tests.fixtures import DETAIL, detail_df, registry_df
 from tests.helpers import assert_same_rows
 
 SCHEMA = struct_of(DETAIL_FIELDS)
@@ -35,3 +35,13 @@ def test_a_batch_taken_again_adds_only_what_is_left_out(spark, scratch):
     for _ in range(2):
         continuous.add_new_readings(readings, f"{scratch}/table")
     assert_same_rows(spark.read.parquet(f"{scratch}/table").collect(), readings.distinct().collect())
+
+
+def test_monthly_totals_follow_arriving_files(spark, scratch):
+    source, target, checkpoint = (f"{scratch}/{p}" for p in ("source", "table", "checkpoint"))
+    totals = []
+    for rows in (DETAIL[:3], DETAIL):
+        _land(spark, rows, source)
+        continuous.monthly_generation_stream(spark, source, SCHEMA, registry_df(spark), target, checkpoint)
+        totals.append(sorted(map(tuple, spark.read.parquet(target).collect())))
+    assert totals == [[("AAA", 2026, 2, 30.0)], [("AAA", 2026, 2, 30.0), ("AAA", 2026, 3, 4.0), ("BBB", 2026, 2, 30.0), ("BBB", 2026, 3, 7.0)]]
